@@ -52,20 +52,64 @@ def sequence_within(
     return joined.select(*cols, (local["_local"] + offsets["_offset"]).cast("int").alias(out))
 
 
-def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
-    """Number all rows 1..N by ``order`` without collecting them into one partition."""
+def global_order(
+    df: DataFrame,
+    order: list[Column],
+    row_number: str | None = None,
+    rank: str | None = None,
+    running_sum: tuple[Column, str] | None = None,
+    total_rows: str | None = None,
+    total_sum: str | None = None,
+) -> DataFrame:
+    """Whole-table order statistics computed in parallel.
+
+    Rows are range-partitioned on ``order`` (equal keys share a partition)
+    and the partitioned table is checkpointed so every later read sees the
+    same partitions. Per partition, a window gives the local row number,
+    rank and running sum; a table with one row per partition (bounded, so
+    broadcast) supplies the counts and sums of all earlier partitions.
+
+    ``row_number``: 1..N; ``rank``: 1 + rows strictly before in ``order``;
+    ``running_sum=(col, out)``: sum of ``col`` over rows strictly before;
+    ``total_rows``/``total_sum``: table-wide count and sum.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    ranked = (
-        df.orderBy(*order)
+    value = running_sum[0] if running_sum else F.lit(0)
+    ranged = (
+        df.withColumn("_v", value)
+        .repartitionByRange(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    # monotonically_increasing_id = partition index << 33 | position in partition.
-    sizes = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    everything = Window.partitionBy()
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
+        F.sum("_n").over(everything).alias("_n_total"),
+        F.sum("_s").over(everything).alias("_s_total"),
+    )
+    local = Window.partitionBy("_pid").orderBy(*order)
+    cols = [F.col(c) for c in df.columns]
+    extra = []
+    if row_number:
+        extra.append((F.col("_n_before") + F.row_number().over(local)).cast("long").alias(row_number))
+    if rank:
+        extra.append((F.col("_n_before") + F.rank().over(local)).cast("long").alias(rank))
+    if running_sum:
+        prior = F.sum("_v").over(local.rowsBetween(Window.unboundedPreceding, -1))
+        extra.append((F.col("_s_before") + F.coalesce(prior, F.lit(0))).alias(running_sum[1]))
+    if total_rows:
+        extra.append(F.col("_n_total").alias(total_rows))
+    if total_sum:
+        extra.append(F.col("_s_total").alias(total_sum))
     # One row per partition: a bounded table, safe to broadcast.
-    joined = ranked.join(F.broadcast(offsets), on="_pid", how="inner")
-    local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return joined.select(*df.columns, (F.col("_offset") + local + 1).cast("long").alias(out))
+    joined = ranged.join(F.broadcast(offsets), on="_pid", how="inner")
+    return joined.select(*cols, *extra)
+
+
+def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number all rows 1..N by ``order`` without collecting them into one partition."""
+    return global_order(df, order, row_number=out)

@@ -420,14 +420,22 @@ def alert_rules(stock: DataFrame) -> Column:
     return F.array_compact(F.array(*alerts))
 
 
+ALERT_BASE_COLUMNS = [
+    "inventory_id", "product_id", "product_name", "product_category", "store_id", "store_name",
+    "store_city", "store_state", "quantity_on_hand", "reorder_point", "inventory_value",
+    "days_since_restock", "stock_status",
+]
+
+
+def inventory_alert_rows(inventory: DataFrame) -> DataFrame:
+    """One row per stock row and rule met (0 to 3 per row), read in a single scan."""
+    return inventory.select(*ALERT_BASE_COLUMNS, F.inline(alert_rules(inventory)))
+
+
 def gold_inventory_alerts(inventory: DataFrame, clock: RunClock = RunClock()) -> DataFrame:
     """One alert per stock row and rule met, ranked 1..N by urgency across the whole table."""
-    base = [
-        "inventory_id", "product_id", "product_name", "product_category", "store_id", "store_name",
-        "store_city", "store_state", "quantity_on_hand", "reorder_point", "inventory_value",
-        "days_since_restock", "stock_status",
-    ]
-    alerts = inventory.select(*base, F.inline(alert_rules(inventory)))
+    base = ALERT_BASE_COLUMNS
+    alerts = inventory_alert_rows(inventory)
     severity_rank = F.when(F.col("severity") == "High", 1).when(F.col("severity") == "Medium", 2).otherwise(3)
     order = [
         severity_rank.asc(),

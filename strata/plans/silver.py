@@ -333,7 +333,8 @@ def silver_order_items(
 
 def session_chunk(ts: Column) -> Column:
     """Hour of the event time (nulls last): splits a huge session across tasks, keeping order."""
-    return F.coalesce(F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(3_600_000_000)), F.lit(2**62))
+    hours = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
+    return F.coalesce(hours, F.lit(2**62))
 
 
 def sequence_in_session(events: DataFrame, out: str = "event_sequence_in_session") -> DataFrame:

@@ -73,5 +73,22 @@ def schema_of(entity: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list, split at top-level commas."""
+    fields, depth, current = [], 0, ""
+    for ch in ddl + ",":
+        if ch == "," and depth == 0:
+            name, _, dtype = current.strip().partition(" ")
+            fields.append((name, dtype.strip()))
+            current = ""
+            continue
+        depth += ch == "(" or ch == "<"
+        depth -= ch == ")" or ch == ">"
+        current += ch
+    return fields
+
+
 def columns_of(entity: str) -> list[str]:
-    return schema_of(entity).fieldNames()
+    """Column names of an entity, without needing a Spark session."""
+    ddl = RAW_DDL.get(entity) or EXTRACT_DDL[entity]
+    return [name for name, _ in ddl_fields(ddl)]
