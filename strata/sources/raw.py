@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from strata.sources.schemas import EXTRACT_DDL, RAW_DDL, raw_table_name, schema_of
 
 
+# Zone-less timestamps keep all six fractional digits in CSV files.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
 def source_path(location: str, table: str) -> str:
     """Path of one Parquet table inside a source folder."""
     return f"{location.rstrip('/')}/{table}.parquet"
@@ -36,9 +42,10 @@ def read_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
     ``NULL`` and empty fields become null, quoted values may hold commas,
     quotes and line breaks, and a malformed row fails the load.
     """
-    return (
+    loaded = (
         spark.read.schema(schema_of(entity))
         .option("header", True)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "NULL")
         .option("emptyValue", "")
         .option("multiLine", True)
@@ -49,6 +56,16 @@ def read_csv(spark: SparkSession, path: str, entity: str) -> DataFrame:
         .option("enforceSchema", False)
         .csv(path)
     )
+    return empty_strings_as_null(loaded)
+
+
+def empty_strings_as_null(df: DataFrame) -> DataFrame:
+    """Empty string fields become null (a CSV field cannot tell empty from missing)."""
+    return df.select(*[
+        F.when(F.col(f.name) == "", F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -63,6 +80,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "NULL")
         .option("emptyValue", "")
         .option("quoteAll", True)
+        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
