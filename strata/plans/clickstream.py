@@ -168,7 +168,7 @@ def session_transitions(events: DataFrame) -> DataFrame:
 
 def absorption_probabilities(transitions: list[tuple[str, str, int]], target: str = "purchase", stop: str = "end") -> dict[str, tuple[int, float]]:
     """Probability of reaching ``target`` from each transient state of an absorbing chain."""
-    sources = sorted({s for s, _, _ in transitions if s not in (target, stop)})
+    sources = sorted({s for s, _, _ in transitions if s not in (target, stop)}, key=lambda s: (s is None, s or ""))
     index = {s: i for i, s in enumerate(sources)}
     out_count = {s: 0 for s in sources}
     for s, _, n in transitions:

@@ -539,7 +539,7 @@ def gold_payment_monthly_trends_job(spark: SparkSession, data_dir: str) -> DataF
 
 def gold_customer_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Silver(spark, data_dir)
-    stored = _publish(spark, gold_customer_funnel(s.customer_events(), s.clock), "gold_customer_funnel")
+    stored = _publish(spark, gold_customer_funnel(s.customer_events(numbered=False), s.clock), "gold_customer_funnel")
     return stored.orderBy(F.col("dimension_type").asc_nulls_last(), F.col("dimension_value").asc_nulls_last())
 
 

@@ -348,20 +348,23 @@ def sequence_in_session(events: DataFrame, out: str = "event_sequence_in_session
 
 
 def silver_customer_events(
-    events: DataFrame, customers: DataFrame, clock: RunClock = RunClock()
+    events: DataFrame, customers: DataFrame, clock: RunClock = RunClock(), numbered: bool = True
 ) -> DataFrame:
     """Events with customer contact, URL domain, device category, conversion flag and session position.
 
     ``customers`` is silver_customers; when an id repeats there the greatest
-    name and email are used.
+    name and email are used. With ``numbered=False`` the session position is
+    left null, which saves the numbering shuffle for consumers that ignore it.
     """
     enriched = enrich(events, customers, "customer_id", {"customer_name": "customer_name", "customer_email": "email"})
-    numbered = sequence_in_session(
-        enriched.select(
-            "event_id", "customer_id", "session_id", "event_type", "event_timestamp", "page_url",
-            "device_type", "browser", "customer_name", "customer_email",
-        )
+    enriched = enriched.select(
+        "event_id", "customer_id", "session_id", "event_type", "event_timestamp", "page_url",
+        "device_type", "browser", "customer_name", "customer_email",
     )
+    if numbered:
+        numbered = sequence_in_session(enriched)
+    else:
+        numbered = enriched.withColumn("event_sequence_in_session", F.lit(None).cast("int"))
     out = numbered.select(
         "event_id", "customer_id", "session_id", "event_type", "event_timestamp", "page_url",
         "device_type", "browser", "customer_name", "customer_email",
@@ -407,8 +410,8 @@ class Silver:
     def order_items(self) -> DataFrame:
         return silver_order_items(self.bronze("order_items"), self.products(), self.orders(), self.clock)
 
-    def customer_events(self) -> DataFrame:
-        return silver_customer_events(self.bronze("customer_events"), self.customers(), self.clock)
+    def customer_events(self, numbered: bool = True) -> DataFrame:
+        return silver_customer_events(self.bronze("customer_events"), self.customers(), self.clock, numbered)
 
 
 def null_session_rows(events: DataFrame) -> int:
