@@ -1,18 +1,40 @@
 """Reference SQL (DuckDB dialect) stating what some datasets return, used to test them.
 
 Each ``<dataset>.sql`` file beside the dataset code reads the raw tables as
-views named ``raw_<entity>`` and returns the dataset's rows.
+views named ``raw_<entity>``. A file may also read a silver dataset by name
+(``silver_orders``...); :func:`reference_sql` then inlines that dataset's
+own reference SQL as a common table expression, so every returned query
+needs only the raw tables.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Dataset name -> reference SQL text."""
+def _files() -> dict[str, str]:
     return {
         item.name[:-4]: item.read_text()
         for item in resources.files("strata.plans").iterdir()
         if item.name.endswith(".sql")
     }
+
+
+def _uses(sql: str, name: str) -> bool:
+    return re.search(rf"\b{name}\b", sql) is not None
+
+
+def reference_sql() -> dict[str, str]:
+    """Dataset name -> self-contained reference SQL text."""
+    files = _files()
+    silver = {n: s for n, s in files.items() if n.startswith("silver_")}
+    out = {}
+    for name, sql in files.items():
+        needed = [n for n in silver if n != name and _uses(sql, n)]
+        if not needed or name.startswith("silver_"):
+            out[name] = sql
+            continue
+        ctes = ",\n".join(f"{n} AS (\n{silver[n].strip()}\n)" for n in sorted(needed))
+        out[name] = f"WITH {ctes}\nSELECT * FROM (\n{sql.strip()}\n)"
+    return out
