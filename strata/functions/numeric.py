@@ -1,9 +1,11 @@
 """Exact decimal arithmetic, guarded ratios and never-null flags.
 
-Rounding follows ``r2``: exact decimal rounding to two places, half away
-from zero (Spark's ``round`` on decimals). Ratios are computed on decimals
-with at least 16 fractional digits before rounding, so the final rounding is
-exact for any realistic money amount or count; doubles are never involved.
+Rounding follows ``r2``: exact decimal rounding, half away from zero. A
+rounded ratio is computed as an exact integer division,
+``floor((2 * f * 10^p * |n| + |d|) / (2 * |d|))``, which is ``f * n / d``
+rounded half away from zero to ``p`` places (times ``10^p``); the floor of
+the decimal quotient is corrected by one step so it is exact whatever the
+scale of the operands. Doubles are never involved.
 """
 
 from __future__ import annotations
@@ -11,19 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Operands are widened to this type before dividing: 18 integer digits and
-# 4 fractional digits, which leaves 16 fractional digits in the quotient.
-_WIDE = "decimal(22,4)"
-
 
 def flag(cond: Column) -> Column:
     """A boolean that is false, never null, when the condition is unknown."""
     return F.coalesce(cond, F.lit(False))
 
 
-def exact_ratio(num: Column, den: Column) -> Column:
-    """num / den as an exact decimal; null when den is 0 or null."""
-    return F.try_divide(num.cast(_WIDE), den.cast(_WIDE))
+def _exact_floor_div(a: Column, b: Column) -> Column:
+    """floor(a / b) for non-negative decimals a and positive b, exactly."""
+    approx = F.floor(F.try_divide(a, b))
+    return (
+        F.when(approx * b > a, approx - 1)
+        .when((approx + 1) * b <= a, approx + 1)
+        .otherwise(approx)
+    )
+
+
+def round_ratio(num: Column, den: Column, factor: int = 1, places: int = 2) -> Column:
+    """factor * num / den rounded half away from zero to ``places``; null when den is 0 or null."""
+    scaled = 2 * factor * 10 ** places
+    a = F.abs(num) * F.lit(scaled) + F.abs(den)
+    b = F.abs(den) * F.lit(2)
+    q = _exact_floor_div(a, b)
+    negative = (num < 0) != (den < 0)
+    signed = F.when(negative, -q).otherwise(q).cast("decimal(38,0)")
+    return F.when(den != 0, (signed / F.lit(10 ** places)).cast(f"decimal(38,{places})"))
+
+
+def exact_ratio(num: Column, den: Column, places: int = 6) -> Column:
+    """num / den rounded half away from zero to ``places``; null when den is 0 or null."""
+    return round_ratio(num, den, 1, places)
 
 
 def r2(col: Column) -> Column:
@@ -32,12 +51,12 @@ def r2(col: Column) -> Column:
 
 def pct_r2(num: Column, den: Column) -> Column:
     """r2(100 * num / den); null when den is 0 or null (also when num is null)."""
-    return F.round(F.try_divide((num.cast(_WIDE) * F.lit(100)).cast("decimal(24,4)"), den.cast(_WIDE)), 2)
+    return round_ratio(num, den, 100, 2)
 
 
 def ratio_r2(num: Column, den: Column) -> Column:
     """r2(num / den); null when den is 0 or null."""
-    return F.round(exact_ratio(num, den), 2)
+    return round_ratio(num, den, 1, 2)
 
 
 def guarded_pct(num: Column, den: Column) -> Column:

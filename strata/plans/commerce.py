@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, date_literal
-from strata.functions.numeric import conform, flag, pct_r2, ratio_r2, zero_if_null
+from strata.functions.numeric import conform, exact_ratio, flag, pct_r2, ratio_r2, zero_if_null
 from strata.operators.enrich import key_exists
 from strata.operators.ranking import global_order
 from strata.plans.silver import category_group, is_successful, silver_customers, valid_order
@@ -285,7 +285,7 @@ def product_days_of_cover(
     units = recent.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
     joined = products.select("product_id").distinct().join(on_hand, "product_id", "left").join(units, "product_id", "left")
     u = zero_if_null(F.col("_units"))
-    rate = F.round(F.try_divide(u.cast("decimal(22,4)"), F.lit(days).cast("decimal(22,4)")), 6)
+    rate = exact_ratio(u, F.lit(days), 6)
     out = joined.select(
         "product_id",
         zero_if_null(F.col("_on_hand")).alias("on_hand"),

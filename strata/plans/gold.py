@@ -229,7 +229,7 @@ def stock_by_store(inventory: DataFrame) -> DataFrame:
         count_if(F.col("stock_status") == "Critical").alias("critical_stock_items"),
         count_if(F.col("stock_status") == "Overstock").alias("overstock_items"),
         F.max("last_restocked_at").alias("last_restock_date"),
-        F.round(exact_ratio(F.sum(days), F.count(days)), 1).alias("avg_days_since_restock"),
+        exact_ratio(F.sum(days), F.count(days), 1).alias("avg_days_since_restock"),
     )
 
 
