@@ -5,8 +5,9 @@ dimension can never multiply fact rows. The join itself is a plain left
 equi-join: Spark broadcasts the reduced dimension when its measured size is
 under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
 that at run time) and falls back to a sort-merge join otherwise. A hot key
-on the fact side is split by adaptive skew-join handling, which supports the
-streamed side of a left outer join.
+on the fact side, including the null key, which hashes every null-keyed row
+to one partition, is split by adaptive skew-join handling; that supports the
+streamed side of a left outer join and costs no second scan of the facts.
 """
 
 from __future__ import annotations
