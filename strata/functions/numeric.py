@@ -1,11 +1,10 @@
 """Exact decimal arithmetic, guarded ratios and never-null flags.
 
 Rounding follows ``r2``: exact decimal rounding, half away from zero. A
-rounded ratio is computed as an exact integer division,
-``floor((2 * f * 10^p * |n| + |d|) / (2 * |d|))``, which is ``f * n / d``
-rounded half away from zero to ``p`` places (times ``10^p``); the floor of
-the decimal quotient is corrected by one step so it is exact whatever the
-scale of the operands. Doubles are never involved.
+rounded ratio is computed with Spark's exact integral division ``div``:
+``(2 * f * 10^p * |n| + |d|) div (2 * |d|)`` is ``f * n / d`` rounded half
+away from zero to ``p`` places (times ``10^p``), exact whatever the scale of
+the operands. Doubles are never involved.
 """
 
 from __future__ import annotations
@@ -19,24 +18,12 @@ def flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def _exact_floor_div(a: Column, b: Column) -> Column:
-    """floor(a / b) for non-negative decimals a and positive b, exactly."""
-    approx = F.floor(F.try_divide(a, b))
-    return (
-        F.when(approx * b > a, approx - 1)
-        .when((approx + 1) * b <= a, approx + 1)
-        .otherwise(approx)
-    )
-
-
 def round_ratio(num: Column, den: Column, factor: int = 1, places: int = 2) -> Column:
     """factor * num / den rounded half away from zero to ``places``; null when den is 0 or null."""
-    scaled = 2 * factor * 10 ** places
-    a = F.abs(num) * F.lit(scaled) + F.abs(den)
-    b = F.abs(den) * F.lit(2)
-    q = _exact_floor_div(a, b)
-    negative = (num < 0) != (den < 0)
-    signed = F.when(negative, -q).otherwise(q).cast("decimal(38,0)")
+    # A zero divisor is replaced by 1 so the division can never raise; that result is discarded below.
+    magnitude = F.when(den == 0, F.lit(1)).otherwise(F.abs(den))
+    q = F.call_function("div", F.abs(num) * F.lit(2 * factor * 10 ** places) + magnitude, magnitude * F.lit(2))
+    signed = F.when((num < 0) != (den < 0), -q).otherwise(q).cast("decimal(38,0)")
     return F.when(den != 0, (signed / F.lit(10 ** places)).cast(f"decimal(38,{places})"))
 
 
