@@ -106,6 +106,39 @@ def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
                         "retention_pct decimal(38,2)")
 
 
+def customer_value_cohorts(orders: DataFrame) -> DataFrame:
+    """Mean cumulative revenue per customer by months since the first order, per monthly cohort.
+
+    Every cohort member counts in every month up to the last month with any
+    valid order, including months in which the member did not order, so the
+    curve shows how value accrues per acquired customer.
+    """
+    tagged = orders.select("customer_id", month_start(F.col("order_date")).alias("month"), "amount")
+    cohort = tagged.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    monthly = tagged.groupBy("customer_id", "month").agg(F.sum("amount").alias("_spend"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # One row per cohort and month: bounded by the calendar, so the grid and its windows stay small.
+    spend = monthly.join(cohort, "customer_id").groupBy("cohort_month", "month").agg(F.sum("_spend").alias("_rev"))
+    spend = spend.withColumn("_last", F.max("month").over(Window.partitionBy()))
+    grid = spend.groupBy("cohort_month").agg(F.max("_last").alias("_last")).select(
+        "cohort_month", F.explode(F.sequence("cohort_month", "_last", F.expr("interval 1 month"))).alias("month"))
+    filled = grid.join(spend.drop("_last"), ["cohort_month", "month"], "left").join(sizes, "cohort_month")
+    w = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    out = filled.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_size",
+        zero_if_null(F.col("_rev")).alias("revenue"),
+        F.sum(zero_if_null(F.col("_rev"))).over(w).alias("cumulative_revenue"),
+    ).withColumn("value_per_customer", ratio_r2(F.col("cumulative_revenue"), F.col("cohort_size")))
+    return conform(out, "cohort_month date, months_since int, cohort_size bigint, revenue decimal(28,2), "
+                        "cumulative_revenue decimal(38,2), value_per_customer decimal(38,2)")
+
+
+def customer_value_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_value_cohorts(valid_orders_of(spark, data_dir))
+
+
 def monthly_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_cohort_retention(valid_orders_of(spark, data_dir))
 
