@@ -43,13 +43,15 @@ def sequence_within(
     local = chunked.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order))
     )
-    sizes = chunked.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    # Chunk sizes come from the numbered rows, so both branches share one shuffle of the input.
+    sizes = local.groupBy(*keys, "_chunk").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local["_chunk"] == offsets["_chunk"]]
+    offsets = sizes.select(
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], F.col("_chunk").alias("_ochunk"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)] + [F.col("_chunk") == F.col("_ochunk")]
     joined = local.join(offsets, on=cond, how="inner")
-    cols = [local[c] for c in df.columns]
-    return joined.select(*cols, (local["_local"] + offsets["_offset"]).cast("int").alias(out))
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(out))
 
 
 def global_order(

@@ -29,35 +29,37 @@ def with_neighbours(
     """
     chunked = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    ordering = F.struct(*[F.col(c) for c in order])
-    per_chunk = chunked.groupBy(*keys, "_chunk").agg(
-        *[F.min_by(F.col(v), ordering).alias(f"_first_{v}") for v in values],
-        *[F.max_by(F.col(v), ordering).alias(f"_last_{v}") for v in values],
-    )
-    cw = Window.partitionBy(*keys).orderBy("_chunk")
-    edges = per_chunk.select(
-        *keys, "_chunk",
-        *([F.lag(f"_last_{v}").over(cw).alias(f"_edge_prev_{v}") for v in values] if previous else []),
-        *([F.lead(f"_first_{v}").over(cw).alias(f"_edge_next_{v}") for v in values] if following else []),
-    )
+    w_desc = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order])
     local = chunked
     for v in values:
         if previous:
             local = local.withColumn(f"_in_prev_{v}", F.lag(v).over(w))
         if following:
             local = local.withColumn(f"_in_next_{v}", F.lead(v).over(w))
-    local = local.withColumn("_rn", F.row_number().over(w)).withColumn("_rn_desc", F.row_number().over(
-        Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(c).desc() for c in order])))
-    cond = [local[k].eqNullSafe(edges[k]) for k in keys] + [local["_chunk"] == edges["_chunk"]]
+    local = local.withColumn("_rn", F.row_number().over(w)).withColumn("_rn_desc", F.row_number().over(w_desc))
+    # Each chunk's first and last rows, taken from the windowed rows so the input is shuffled once.
+    firsts = local.filter(F.col("_rn") == 1).select(*keys, "_chunk", *[F.col(v).alias(f"_first_{v}") for v in values])
+    lasts = local.filter(F.col("_rn_desc") == 1).select(
+        *[F.col(k).alias(f"_lk_{k}") for k in keys], F.col("_chunk").alias("_lchunk"),
+        *[F.col(v).alias(f"_last_{v}") for v in values])
+    same = [firsts[k].eqNullSafe(lasts[f"_lk_{k}"]) for k in keys] + [firsts["_chunk"] == lasts["_lchunk"]]
+    per_chunk = firsts.join(lasts, same, "inner").drop(*[f"_lk_{k}" for k in keys], "_lchunk")
+    cw = Window.partitionBy(*keys).orderBy("_chunk")
+    edges = per_chunk.select(
+        *[F.col(k).alias(f"_ek{i}") for i, k in enumerate(keys)], F.col("_chunk").alias("_echunk"),
+        *([F.lag(f"_last_{v}").over(cw).alias(f"_edge_prev_{v}") for v in values] if previous else []),
+        *([F.lead(f"_first_{v}").over(cw).alias(f"_edge_next_{v}") for v in values] if following else []),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_ek{i}")) for i, k in enumerate(keys)] + [F.col("_chunk") == F.col("_echunk")]
     joined = local.join(edges, cond, "inner")
-    out_cols = [local[c] for c in df.columns]
+    out_cols = [F.col(c) for c in df.columns]
     extra = []
     for v in values:
         if previous:
-            extra.append(F.when(local["_rn"] == 1, edges[f"_edge_prev_{v}"]).otherwise(local[f"_in_prev_{v}"]).alias(f"_prev_{v}"))
+            extra.append(F.when(F.col("_rn") == 1, F.col(f"_edge_prev_{v}")).otherwise(F.col(f"_in_prev_{v}")).alias(f"_prev_{v}"))
         if following:
-            extra.append(F.when(local["_rn_desc"] == 1, edges[f"_edge_next_{v}"]).otherwise(local[f"_in_next_{v}"]).alias(f"_next_{v}"))
-    return joined.select(*out_cols, local["_chunk"], *extra)
+            extra.append(F.when(F.col("_rn_desc") == 1, F.col(f"_edge_next_{v}")).otherwise(F.col(f"_in_next_{v}")).alias(f"_next_{v}"))
+    return joined.select(*out_cols, F.col("_chunk"), *extra)
 
 
 def micros_between(start: Column, end: Column) -> Column:
