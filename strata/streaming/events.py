@@ -1,8 +1,15 @@
 """Streaming jobs over the clickstream and the order and payment feeds.
 
 Each ``start_*`` function attaches a ``foreachBatch`` handler to a streaming
-DataFrame and starts the query with the given checkpoint location; the
-handler keeps its state in the table store (see :mod:`strata.streaming.state`).
+DataFrame and starts the query with the given checkpoint location.
+
+Keys are deduplicated by Structured Streaming itself: a streaming
+aggregation keeps the newest row per key in the state store and, in update
+mode, hands each micro-batch only the keys it changed, with every group
+they have belonged to. The handler then rewrites only the hash buckets of
+the groups touched (see :mod:`strata.streaming.bucketed`). A re-run of a
+micro-batch after a failure reapplies the same changes to the same buckets,
+so the tables end up the same.
 """
 
 from __future__ import annotations
@@ -12,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from strata.config import RunClock
 from strata.functions.numeric import conform, pct_r2
@@ -20,7 +28,10 @@ from strata.plans.gold import GOLD_DAILY_CUSTOMER_EVENTS, gold_daily_customer_ev
 from strata.plans.silver import (
     SILVER_CUSTOMER_EVENTS, is_successful, is_suspicious, silver_customer_events, valid_order,
 )
-from strata.streaming.state import StreamTables, merge_first, merge_latest, replace_groups, semi_join_null_safe, touched
+from strata.sources.schemas import schema_of
+from strata.sources.store import ensure_checkpoint_dir
+from strata.streaming.bucketed import BucketedTable, apply_changes, latest_changes, replace_groups_in, rows_of_groups
+from strata.streaming.state import StreamTables
 
 LATENESS_DAYS = 7
 
@@ -30,39 +41,70 @@ def _clock_now() -> RunClock:
     return RunClock(now.date(), now)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None, mode: str = "update") -> StreamingQuery:
+    ensure_checkpoint_dir(stream.sparkSession)
+    writer = (stream.writeStream.queryName(name).outputMode(mode)
+              .option("checkpointLocation", checkpoint).foreachBatch(handler))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-# ---------------------------------------------------------------- enriched events
+def _schema(ddl_or_struct) -> StructType:
+    return ddl_or_struct if isinstance(ddl_or_struct, StructType) else StructType.fromDDL(ddl_or_struct)
 
 
-def events_batch_handler(tables: StreamTables, customers: DataFrame):
-    """Upsert enriched events by event_id; renumber every session a batch touches."""
+class StreamJobTables:
+    """Bucketed state and output tables of one streaming job under one folder."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state = merge_latest(tables.read("latest"), batch, "event_id", "created_at")
-        state = tables.write(state, "latest")
-        sessions = touched(batch, [F.col("session_id")], ["session_id"])
-        affected = semi_join_null_safe(state, sessions, ["session_id"])
-        fresh = silver_customer_events(affected, customers, _clock_now())
-        target = tables.read("output")
-        tables.write(replace_groups(target, fresh, sessions, ["session_id"]), "output")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def table(self, name: str, group_cols: list[str], schema) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.root}/{name}", group_cols, _schema(schema))
+
+    def side(self) -> StreamTables:
+        from strata.sources.store import TableStore
+
+        return StreamTables(self.spark, "side", TableStore(self.spark, f"{self.root}/side"))
+
+
+def _events() -> StructType:
+    return schema_of("customer_events")
+
+
+def _events_with(extra: dict[str, str]) -> StructType:
+    """The raw event schema plus extra columns given as DDL types."""
+    ddl = ", ".join(f"{name} {dtype}" for name, dtype in extra.items())
+    return StructType(list(_events().fields) + list(StructType.fromDDL(ddl).fields))
+
+
+def hour_start(ts) -> F.Column:
+    """Start of the hour of a zone-less timestamp."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+# ---------------------------------------------------------------- enriched events
+
+
+def start_customer_events(stream: DataFrame, customers: DataFrame, checkpoint: str, tables: StreamJobTables,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Enrich events as they arrive, one row per event id, renumbering every session a batch touches.
 
-    return handle
+    ``customers`` is silver_customers, read as a static table.
+    """
+    state = tables.table("events_by_session", ["session_id"], _events())
+    output = tables.table("output", ["session_id"], SILVER_CUSTOMER_EVENTS)
+    changes = latest_changes(stream, "event_id", "created_at", {"session": ["session_id"]})
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, sessions, buckets = apply_changes(state, batch, "event_id", "session")
+        fresh = silver_customer_events(rows, customers, _clock_now())
+        replace_groups_in(output, fresh, sessions, buckets)
 
-def start_customer_events(stream: DataFrame, customers: DataFrame, checkpoint: str,
-                          tables: StreamTables | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Enrich events as they arrive (``customers`` is silver_customers, read as static)."""
-    tables = tables or StreamTables(stream.sparkSession, "stream_customer_events")
-    return _start(stream, events_batch_handler(tables, customers), checkpoint, "stream_customer_events", trigger)
+    return _start(changes, handle, checkpoint, "stream_customer_events", trigger)
 
 
-def customer_events_result(tables: StreamTables) -> DataFrame:
-    return conform(tables.read("output"), SILVER_CUSTOMER_EVENTS)
+def customer_events_result(tables: StreamJobTables) -> DataFrame:
+    return conform(tables.table("output", ["session_id"], SILVER_CUSTOMER_EVENTS).read(), SILVER_CUSTOMER_EVENTS)
 
 
 # ---------------------------------------------------------------- daily activity
@@ -79,51 +121,51 @@ def too_late(events: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
     return events.filter(F.col("event_timestamp").isNotNull() & (F.col("created_at") >= limit))
 
 
-def activity_batch_handler(tables: StreamTables, customers: DataFrame, days: int = LATENESS_DAYS):
-    """Recompute only the customer-days a batch touches; divert events past the horizon."""
+def start_daily_activity(stream: DataFrame, customers: DataFrame, checkpoint: str, tables: StreamJobTables,
+                         days: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
+    """Daily customer activity over events at most ``days`` late; later events go to a side table.
+
+    Two bucketed copies of the deduplicated events are kept: by session (to
+    number events within their whole session) and by customer-day (to
+    rebuild a day's row). A batch recomputes the customer-days it touches,
+    plus the days of every session it renumbers.
+    """
+    dated = stream.withColumn("event_date", F.to_date("event_timestamp"))
+    schema = _events_with({"event_date": "date"})
+    by_session = tables.table("events_by_session", ["session_id"], schema)
+    by_day = tables.table("events_by_day", ["customer_id", "event_date"], schema)
+    output = tables.table("output", ["customer_id", "event_date"], GOLD_DAILY_CUSTOMER_EVENTS)
+    side = tables.side()
+    changes = latest_changes(dated, "event_id", "created_at",
+                             {"session": ["session_id"], "day": ["customer_id", "event_date"]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = tables.write(merge_latest(tables.read("latest"), batch, "event_id", "created_at"), "latest")
-        late = too_late(batch, days).withColumn("batch_id", F.lit(batch_id))
-        previous_late = tables.read("late")
-        tables.write(late if previous_late is None else previous_late.filter(F.col("batch_id") != batch_id).unionByName(late), "late")
-        live = counted(state, days)
-        day_keys = ["customer_id", "event_date"]
-        days_touched = touched(batch, [F.col("customer_id"), F.to_date("event_timestamp")], day_keys)
-        sessions_touched = touched(batch, [F.col("session_id")], ["session_id"])
-        in_sessions = semi_join_null_safe(live, sessions_touched, ["session_id"])
-        days_touched = days_touched.unionByName(
-            touched(in_sessions, [F.col("customer_id"), F.to_date("event_timestamp")], day_keys)).distinct()
-        dated = live.withColumn("event_date", F.to_date("event_timestamp"))
-        day_events = semi_join_null_safe(dated, days_touched, day_keys)
-        needed_sessions = touched(day_events, [F.col("session_id")], ["session_id"])
-        numbered = silver_customer_events(
-            semi_join_null_safe(live, needed_sessions, ["session_id"]), customers, _clock_now())
-        numbered = semi_join_null_safe(numbered.withColumn("event_date", F.to_date("event_timestamp")), days_touched, day_keys)
-        fresh = gold_daily_customer_events(numbered.drop("event_date"), _clock_now())
-        tables.write(replace_groups(tables.read("output"), fresh, days_touched, day_keys), "output")
-
-    return handle
-
-
-def start_daily_activity(stream: DataFrame, customers: DataFrame, checkpoint: str, days: int = LATENESS_DAYS,
-                         tables: StreamTables | None = None, trigger: dict | None = None) -> StreamingQuery:
-    tables = tables or StreamTables(stream.sparkSession, "stream_daily_activity")
-    return _start(stream, activity_batch_handler(tables, customers, days), checkpoint, "stream_daily_activity", trigger)
-
-
-def daily_activity_result(tables: StreamTables) -> DataFrame:
-    return conform(tables.read("output"), GOLD_DAILY_CUSTOMER_EVENTS)
+        late = too_late(batch.select("_row.*")).withColumn("batch_id", F.lit(batch_id))
+        side.write(late, f"late_{batch_id}")
+        session_rows, _, _ = apply_changes(by_session, batch, "event_id", "session")
+        _, day_groups, _ = apply_changes(by_day, batch, "event_id", "day")
+        days_touched = day_groups.unionByName(session_rows.select("customer_id", "event_date")).distinct()
+        day_rows = rows_of_groups(by_day, days_touched)
+        sessions_needed = day_rows.select("session_id").distinct()
+        numbered = silver_customer_events(counted(rows_of_groups(by_session, sessions_needed), days), customers, _clock_now())
+        numbered = numbered.withColumn("event_date", F.to_date("event_timestamp"))
+        keys = days_touched.select(F.col("customer_id").alias("_c"), F.col("event_date").alias("_d"))
+        in_days = numbered.join(keys, F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("event_date") == F.col("_d")),
+                                "left_semi").drop("event_date")
+        fresh = gold_daily_customer_events(in_days, _clock_now())
+        replace_groups_in(output, fresh, days_touched, output.touched_buckets(days_touched))
 
+    return _start(changes, handle, checkpoint, "stream_daily_activity", trigger)
 
-# ---------------------------------------------------------------- hourly event counts
 
-HOURLY_EVENTS = "window_start timestamp_ntz, events bigint, customers bigint, sessions bigint, purchases bigint"
+def daily_activity_result(tables: StreamJobTables) -> DataFrame:
+    table = tables.table("output", ["customer_id", "event_date"], GOLD_DAILY_CUSTOMER_EVENTS)
+    return conform(table.read(), GOLD_DAILY_CUSTOMER_EVENTS)
 
 
-def hour_start(ts) -> F.Column:
-    """Start of the hour of a zone-less timestamp."""
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+# ---------------------------------------------------------------- hourly event counts
+
+HOURLY_EVENTS = "window_start timestamp_ntz, events bigint, customers bigint, sessions bigint, purchases bigint"
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
@@ -141,33 +183,35 @@ def within_lateness(events: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
     return events.filter(F.col("event_timestamp").isNotNull() & (lag < days * 86400 * 1_000_000))
 
 
-def hourly_batch_handler(tables: StreamTables, days: int = LATENESS_DAYS):
+def start_event_counts_hourly(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
+                              days: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
+    """Hourly counts over events at most ``days`` late, deduplicated by event id; later rows go aside."""
+    hourly = stream.withColumn("window_start", hour_start(F.col("event_timestamp")))
+    state = tables.table("events_by_hour", ["window_start"], _events_with({"window_start": "timestamp_ntz"}))
+    output = tables.table("output", ["window_start"], HOURLY_EVENTS)
+    side = tables.side()
+    changes = latest_changes(hourly, "event_id", "created_at", {"hour": ["window_start"]})
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = tables.write(merge_latest(tables.read("latest"), batch, "event_id", "created_at"), "latest")
+        rows = batch.select("_row.*")
         lag = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("created_at"))
-        late = batch.filter(F.col("event_timestamp").isNotNull() & (lag >= days * 86400 * 1_000_000))
-        previous_late = tables.read("late")
-        late = late.withColumn("batch_id", F.lit(batch_id))
-        tables.write(late if previous_late is None else previous_late.filter(F.col("batch_id") != batch_id).unionByName(late), "late")
-        hours = touched(batch.filter(F.col("event_timestamp").isNotNull()),
-                        [hour_start(F.col("event_timestamp"))], ["window_start"])
-        live = within_lateness(state, days)
-        fresh = hourly_counts(semi_join_null_safe(live.withColumn("window_start", hour_start(F.col("event_timestamp"))),
-                                                  hours, ["window_start"]).drop("window_start"))
-        tables.write(replace_groups(tables.read("output"), fresh, hours, ["window_start"]), "output")
+        late = rows.filter(F.col("event_timestamp").isNotNull() & (lag >= days * 86400 * 1_000_000))
+        side.write(late.withColumn("batch_id", F.lit(batch_id)), f"late_{batch_id}")
+        hour_rows, hours, buckets = apply_changes(state, batch, "event_id", "hour")
+        fresh = hourly_counts(within_lateness(hour_rows.drop("window_start"), days))
+        replace_groups_in(output, fresh, hours.filter(F.col("window_start").isNotNull()), buckets)
 
-    return handle
+    return _start(changes, handle, checkpoint, "stream_event_counts_hourly", trigger)
 
 
-def start_event_counts_hourly(stream: DataFrame, checkpoint: str, days: int = LATENESS_DAYS,
-                              tables: StreamTables | None = None, trigger: dict | None = None) -> StreamingQuery:
-    tables = tables or StreamTables(stream.sparkSession, "stream_event_counts_hourly")
-    return _start(stream, hourly_batch_handler(tables, days), checkpoint, "stream_event_counts_hourly", trigger)
+def event_counts_hourly_result(tables: StreamJobTables) -> DataFrame:
+    return conform(tables.table("output", ["window_start"], HOURLY_EVENTS).read(), HOURLY_EVENTS)
 
 
 # ---------------------------------------------------------------- order revenue
 
 ORDER_REVENUE = "order_date date, orders bigint, revenue decimal(28,2), unique_customers bigint"
+ORDER_ROWS = "order_id bigint, customer_id bigint, order_date date, amount decimal(18,2)"
 
 
 def daily_order_revenue(orders: DataFrame) -> DataFrame:
@@ -177,21 +221,23 @@ def daily_order_revenue(orders: DataFrame) -> DataFrame:
     return conform(out, ORDER_REVENUE)
 
 
-def order_revenue_handler(tables: StreamTables):
+def start_order_revenue_by_day(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Daily revenue of valid orders, each order id counted once across micro-batches."""
+    good = stream.filter(valid_order(stream)).select("order_id", "customer_id", "order_date", "amount")
+    state = tables.table("orders_by_day", ["order_date"], ORDER_ROWS)
+    output = tables.table("output", ["order_date"], ORDER_REVENUE)
+    changes = latest_changes(good, "order_id", "order_id", {"day": ["order_date"]})
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(valid_order(batch)).select("order_id", "customer_id", "order_date", "amount")
-        state = tables.write(merge_first(tables.read("orders"), good, "order_id"), "orders")
-        dates = touched(good, [F.col("order_date")], ["order_date"])
-        fresh = daily_order_revenue(semi_join_null_safe(state, dates, ["order_date"]))
-        tables.write(replace_groups(tables.read("output"), fresh, dates, ["order_date"]), "output")
+        rows, dates, buckets = apply_changes(state, batch, "order_id", "day")
+        replace_groups_in(output, daily_order_revenue(rows), dates, buckets)
 
-    return handle
+    return _start(changes, handle, checkpoint, "stream_order_revenue_by_day", trigger)
 
 
-def start_order_revenue_by_day(stream: DataFrame, checkpoint: str, tables: StreamTables | None = None,
-                               trigger: dict | None = None) -> StreamingQuery:
-    tables = tables or StreamTables(stream.sparkSession, "stream_order_revenue_by_day")
-    return _start(stream, order_revenue_handler(tables), checkpoint, "stream_order_revenue_by_day", trigger)
+def order_revenue_result(tables: StreamJobTables) -> DataFrame:
+    return conform(tables.table("output", ["order_date"], ORDER_REVENUE).read(), ORDER_REVENUE)
 
 
 # ---------------------------------------------------------------- payment monitor
@@ -211,50 +257,53 @@ def hourly_payment_health(payments: DataFrame) -> DataFrame:
     return conform(out, PAYMENT_HOURS)
 
 
-def payment_monitor_handler(tables: StreamTables):
-    """Hours strictly before the newest hour seen are final and are emitted once."""
+def start_payment_monitor(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Hourly payment health, emitting each hour once a later hour has arrived.
+
+    The feed arrives in processing-time order, so an hour is final as soon as
+    a payment of a later hour is seen. Payment ids are deduplicated by the
+    state store; only the rows of the newest, still open hour are carried
+    from one micro-batch to the next (in a table per batch, so a re-run
+    starts from the same open rows).
+    """
+    side = tables.side()
+    fresh = stream.filter(F.col("processed_at").isNotNull()).dropDuplicates(["payment_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("processed_at").isNotNull()).dropDuplicates(["payment_id"])
-        seen = tables.read("seen")
-        if seen is not None:
-            rows = rows.join(seen, "payment_id", "left_anti")
-        rows = tables.write(rows, f"batch_{batch_id}")
-        ids = rows.select("payment_id")
-        tables.write(ids if seen is None else seen.unionByName(ids), "seen")
-        opened = tables.read("open")
-        state = tables.write(rows if opened is None else opened.unionByName(rows), "open")
-        newest = state.agg(F.max(hour_start(F.col("processed_at")))).first()[0]
+        previous = side.read(f"open_{batch_id - 1}")
+        rows = batch if previous is None else previous.unionByName(batch).dropDuplicates(["payment_id"])
+        rows = rows.checkpoint(eager=True)
+        newest = rows.agg(F.max(hour_start(F.col("processed_at")))).first()[0]
         if newest is None:
+            side.write(rows, f"open_{batch_id}")
             return
-        closed = state.filter(hour_start(F.col("processed_at")) < F.lit(newest))
-        emitted = hourly_payment_health(closed)
-        if tables.read("output") is not None:
-            emitted = tables.read("output").unionByName(emitted)
-        tables.write(emitted, "output")
-        tables.write(state.filter(hour_start(F.col("processed_at")) >= F.lit(newest)), "open")
-
-    return handle
-
-
-def close_payment_monitor(tables: StreamTables) -> DataFrame:
-    """At the end of the input nothing can change: emit the hours still open."""
-    state = tables.read("open")
-    out = tables.read("output")
-    if state is not None:
-        final = hourly_payment_health(state)
-        out = final if out is None else out.unionByName(final)
-        tables.write(state.limit(0), "open")
-        out = tables.write(out, "output")
+        hour = hour_start(F.col("processed_at"))
+        side.write(hourly_payment_health(rows.filter(hour < F.lit(newest))), f"emitted_{batch_id}")
+        side.write(rows.filter(hour >= F.lit(newest)), f"open_{batch_id}")
+
+    return _start(fresh, handle, checkpoint, "stream_payment_monitor", trigger, mode="append")
+
+
+def close_payment_monitor(tables: StreamJobTables) -> DataFrame:
+    """All emitted hours, plus the hours still open: at the end of the input nothing can change."""
+    side = tables.side()
+    last_batch = -1
+    while side.read(f"open_{last_batch + 1}") is not None:
+        last_batch += 1
+    parts = [side.read(f"emitted_{b}") for b in range(last_batch + 1)]
+    still_open = side.read(f"open_{last_batch}")
+    if still_open is not None:
+        parts.append(hourly_payment_health(still_open))
+    parts = [p for p in parts if p is not None]
+    if not parts:
+        return tables.spark.createDataFrame([], PAYMENT_HOURS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return conform(out, PAYMENT_HOURS)
 
 
-def start_payment_monitor(stream: DataFrame, checkpoint: str, tables: StreamTables | None = None,
-                          trigger: dict | None = None) -> StreamingQuery:
-    tables = tables or StreamTables(stream.sparkSession, "stream_payment_monitor")
-    return _start(stream, payment_monitor_handler(tables), checkpoint, "stream_payment_monitor", trigger)
-
-
 # ---------------------------------------------------------------- gap sessions
 
 SESSION_WINDOWS = ("customer_id bigint, session_number int, start_time timestamp_ntz, end_time timestamp_ntz, "
@@ -262,27 +311,27 @@ SESSION_WINDOWS = ("customer_id bigint, session_number int, start_time timestamp
 
 
 def sessions_of(events: DataFrame, gap_seconds: int) -> DataFrame:
-    numbered = gap_sessions(events, "customer_id", "event_timestamp", "event_id", gap_seconds)
+    usable = events.filter(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    numbered = gap_sessions(usable, "customer_id", "event_timestamp", "event_id", gap_seconds)
     out = numbered.groupBy("customer_id", "session_number").agg(
         F.min("event_timestamp").alias("start_time"), F.max("event_timestamp").alias("end_time"),
         F.count(F.lit(1)).alias("events"), F.countDistinct("session_id").alias("source_sessions"))
     return conform(out, SESSION_WINDOWS)
 
 
-def session_windows_handler(tables: StreamTables, gap_seconds: int = 1800):
-    """Resessionize the customers a batch touches; late rows may merge or split their sessions."""
+def start_session_windows(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
+                          gap_seconds: int = 1800, trigger: dict | None = None) -> StreamingQuery:
+    """Gap sessions per customer, resessionizing every customer a batch touches (late rows included)."""
+    state = tables.table("events_by_customer", ["customer_id"], _events())
+    output = tables.table("output", ["customer_id"], SESSION_WINDOWS)
+    changes = latest_changes(stream, "event_id", "created_at", {"customer": ["customer_id"]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state = tables.write(merge_latest(tables.read("latest"), batch, "event_id", "created_at"), "latest")
-        usable = state.filter(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        customers = touched(batch.filter(F.col("customer_id").isNotNull()), [F.col("customer_id")], ["customer_id"])
-        fresh = sessions_of(semi_join_null_safe(usable, customers, ["customer_id"]), gap_seconds)
-        tables.write(replace_groups(tables.read("output"), fresh, customers, ["customer_id"]), "output")
+        rows, customers, buckets = apply_changes(state, batch, "event_id", "customer")
+        replace_groups_in(output, sessions_of(rows, gap_seconds), customers, buckets)
 
-    return handle
+    return _start(changes, handle, checkpoint, "stream_session_windows", trigger)
 
 
-def start_session_windows(stream: DataFrame, checkpoint: str, gap_seconds: int = 1800,
-                          tables: StreamTables | None = None, trigger: dict | None = None) -> StreamingQuery:
-    tables = tables or StreamTables(stream.sparkSession, "stream_session_windows")
-    return _start(stream, session_windows_handler(tables, gap_seconds), checkpoint, "stream_session_windows", trigger)
+def session_windows_result(tables: StreamJobTables) -> DataFrame:
+    return conform(tables.table("output", ["customer_id"], SESSION_WINDOWS).read(), SESSION_WINDOWS)

@@ -1,24 +1,19 @@
-"""Keyed state tables kept in the table store and updated by micro-batches.
+"""Small side tables of a streaming job, written as versions in a table store.
 
-Each micro-batch is handled in ``foreachBatch``: the batch is merged into a
-state table (one row per key, the newest copy winning), only the groups the
-batch touched are recomputed from state, and those groups are replaced in
-the output table. Every step is a deterministic function of the previous
-table versions and the batch, so re-running a batch after a failure (which
-Structured Streaming does from its checkpoint) gives the same tables.
+Side outputs (events past the lateness horizon) and the open hour of the
+payment monitor are small and written once per micro-batch under a name
+that includes the batch id, so re-running a batch rewrites the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.incremental import upsert
 from strata.sources.store import TableStore
 
 
 class StreamTables:
-    """The state and output tables of one streaming job."""
+    """Named side tables of one streaming job."""
 
     def __init__(self, spark: SparkSession, name: str, store: TableStore | None = None):
         self.spark = spark
@@ -31,38 +26,3 @@ class StreamTables:
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         return self.store.replace(df, "stream", f"{self.name}_{table}")
-
-
-def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, newest: str) -> DataFrame:
-    """State with the batch merged in: one row per ``key``, the greatest ``newest`` winning."""
-    rows = batch if state is None else state.unionByName(batch)
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*batch.columns), F.col(newest)).alias("_r"))
-    return latest.select("_r.*")
-
-
-def merge_first(state: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
-    """State with the batch's unseen keys added (copies of a key are identical)."""
-    fresh = batch.dropDuplicates([key])
-    if state is None:
-        return fresh
-    return state.unionByName(fresh.join(state.select(key), key, "left_anti"))
-
-
-def touched(batch: DataFrame, cols: list[Column], names: list[str]) -> DataFrame:
-    return batch.select(*[c.alias(n) for c, n in zip(cols, names)]).distinct()
-
-
-def semi_join_null_safe(df: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
-    cond = [df[n].eqNullSafe(keys[n]) for n in names]
-    return df.join(keys, cond, "left_semi")
-
-
-def replace_groups(target: DataFrame | None, fresh: DataFrame, groups: DataFrame, names: list[str]) -> DataFrame:
-    """Remove every target row of ``groups`` (null-safe) and add ``fresh``."""
-    if target is None:
-        return fresh
-    cond = [target[n].eqNullSafe(groups[n]) for n in names]
-    return target.join(groups, cond, "left_anti").unionByName(fresh, allowMissingColumns=True)
-
-
-__all__ = ["StreamTables", "merge_latest", "merge_first", "touched", "semi_join_null_safe", "replace_groups", "upsert", "Window"]
