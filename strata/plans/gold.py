@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.config import RunClock
 from strata.functions import lookups as L
-from strata.functions.numeric import conform, exact_ratio, flag, guarded_pct, guarded_ratio, pct_r2, zero_if_null
+from strata.functions.numeric import conform, exact_ratio, flag, guarded_ratio, pct_r2, zero_if_null
 from strata.operators.ranking import global_row_number
 from strata.plans.silver import Silver
 from strata.sources.store import TableStore

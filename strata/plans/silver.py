@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.config import RunClock
 from strata.functions import lookups as L
-from strata.functions.numeric import conform, flag, guarded_pct, pct_r2
+from strata.functions.numeric import conform, flag, guarded_pct
 from strata.functions.text import digits_only, label_lookup, title_case, url_domain
 from strata.operators.enrich import enrich, key_exists
 from strata.operators.ranking import sequence_within
