@@ -503,3 +503,44 @@ def store_inventory_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = Silver(spark, data_dir)
     return store_inventory_rank(gold_store_performance(s.stores(), s.inventory(), s.clock))
+
+
+def payment_retry_chains(payments: DataFrame) -> DataFrame:
+    """Each order's payment attempts in processing order, marking retries after failures.
+
+    Per distinct payment with an order and a processing time: its attempt
+    number within the order, whether it follows an unsuccessful attempt,
+    the order's attempt count, whether any attempt succeeded and the status
+    of the order's last attempt. Orders are cut into daily chunks, so an
+    order with very many attempts is still numbered in parallel.
+    """
+    from strata.operators.ranking import sequence_within
+    from strata.operators.sessions import with_neighbours
+
+    ok = is_successful(F.col("payment_status"))
+    base = payments.distinct().filter(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull() &
+                                      F.col("payment_id").isNotNull()).select(
+        "order_id", "payment_id", "processed_at", "payment_status", ok.alias("is_successful"))
+    order = [F.col("processed_at").asc(), F.col("payment_id").asc()]
+    chunk = F.datediff(F.to_date("processed_at"), F.lit("1970-01-01").cast("date"))
+    numbered = sequence_within(base, ["order_id"], order, "attempt_number", chunk=chunk)
+    linked = with_neighbours(numbered, ["order_id"], ["processed_at", "payment_id"], chunk, ["is_successful"]).drop("_chunk")
+    per_order = base.groupBy(F.col("order_id").alias("_o")).agg(
+        F.count(F.lit(1)).alias("order_attempts"),
+        F.max(F.col("is_successful").cast("int")).alias("_any_ok"),
+        F.max_by(F.lower(F.trim("payment_status")), F.struct("processed_at", "payment_id")).alias("final_status"),
+    )
+    joined = linked.join(per_order, F.col("order_id") == F.col("_o"))
+    out = joined.select(
+        "order_id", "payment_id", "attempt_number", "processed_at",
+        F.lower(F.trim("payment_status")).alias("status"), "is_successful",
+        F.coalesce(~F.col("_prev_is_successful"), F.lit(False)).alias("after_failure"),
+        "order_attempts", (F.col("_any_ok") == 1).alias("order_paid"), "final_status",
+    )
+    return conform(out, "order_id bigint, payment_id bigint, attempt_number int, processed_at timestamp_ntz, "
+                        "status string, is_successful boolean, after_failure boolean, order_attempts bigint, "
+                        "order_paid boolean, final_status string")
+
+
+def payment_retry_chains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_retry_chains(read_raw(spark, data_dir, "payments"))
