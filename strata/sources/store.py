@@ -1,8 +1,8 @@
 """Layer tables: versioned Parquet writes and views.
 
 Parquet tables cannot be updated in place, so every write of a layer table
-goes to a fresh version folder and is then recorded in an append-only version
-log. Readers pick the newest recorded version, so a reader never sees a
+goes to a fresh version folder and is then recorded in the table's own
+append-only version log. Readers pick the newest recorded version, so a reader never sees a
 half-written table and a job may read the previous version of the table it
 is replacing. The root folder must be shared storage on a cluster; by
 default it lives under the session's ``spark.checkpoint.dir``.
@@ -59,9 +59,8 @@ class TableStore:
             root = spark.conf.get(WAREHOUSE_CONF, None) or shared_dir(spark) + "/strata-warehouse"
         return cls(spark, root)
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_versions"
+    def log_path(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/_versions"
 
     def new_version_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
@@ -87,11 +86,11 @@ class TableStore:
             [(layer, name, path, time.time_ns())],
             "layer string, name string, path string, committed_ns bigint",
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path(layer, name))
 
     def latest_path(self, layer: str, name: str) -> str | None:
         try:
-            log = self.spark.read.parquet(self.log_path)
+            log = self.spark.read.parquet(self.log_path(layer, name))
         except AnalysisException:
             return None
         row = (
