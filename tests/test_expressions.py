@@ -61,3 +61,26 @@ def test_guarded_pct(spark):
     df = spark.createDataFrame([(None, 10), (5, 0), (5, None), (1, 3)], "n int, d int")
     got = [r[0] for r in df.select(guarded_pct(F.col("n"), F.col("d"))).collect()]
     assert got == [None, Decimal("0"), Decimal("0"), Decimal("33.33")]
+
+
+def test_round_ratio_matches_decimal_for_any_scale(spark):
+    from decimal import getcontext
+
+    from strata.functions.numeric import round_ratio
+
+    getcontext().prec = 60
+    rng = random.Random(13)
+    rows = []
+    for _ in range(2000):
+        ns, ds = rng.randint(0, 6), rng.randint(0, 6)
+        n = Decimal(rng.randint(-10**12, 10**12)).scaleb(-ns)
+        d = Decimal(rng.randint(-10**9, 10**9)).scaleb(-ds)
+        rows.append((str(n), str(d)))
+    rows += [("1", "8"), ("-1", "8"), ("0.5", "1"), ("-0.5", "1"), ("1", "0"), ("123.456789", "1.466667")]
+    df = spark.createDataFrame(rows, "n string, d string").select(
+        F.col("n").cast("decimal(24,6)").alias("n"), F.col("d").cast("decimal(24,6)").alias("d"))
+    for factor, places in ((1, 2), (100, 2), (1, 6), (1, 1)):
+        got = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), factor, places)).collect()]
+        want = [None if Decimal(d) == 0 else (Decimal(n) * factor / Decimal(d)).quantize(
+            Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP) for n, d in rows]
+        assert got == want
