@@ -298,7 +298,7 @@ def product_abc_classification(lines: DataFrame, products: DataFrame) -> DataFra
     abc = (F.when((rev > 0) & (before < total * F.lit(0.80).cast("decimal(3,2)")), "A")
            .when((rev > 0) & (before < total * F.lit(0.95).cast("decimal(3,2)")), "B")
            .otherwise("C"))
-    share = F.when(total > 0, ((before + F.greatest(rev, F.lit(0))) / total).cast("double"))
+    share = F.when(total > 0, F.try_divide(before + F.greatest(rev, F.lit(0)), total).cast("double"))
     out = ordered.select("product_id", "revenue", "revenue_rank", share.alias("cumulative_share"), abc.alias("abc_class"))
     return conform(out, "product_id bigint, revenue decimal(38,2), revenue_rank bigint, cumulative_share double, abc_class string")
 
