@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.enrich import splittable
 from strata.sources.store import ensure_checkpoint_dir
 
 
@@ -24,7 +25,7 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     """Edges (src, dst) from each member of a group to the group's smallest member."""
     pairs = members.select(group, node).filter(F.col(group).isNotNull() & F.col(node).isNotNull()).distinct()
     roots = pairs.groupBy(group).agg(F.min(node).alias("_root"))
-    return pairs.join(roots, group).filter(F.col(node) != F.col("_root")).select(
+    return pairs.join(splittable(roots), group).filter(F.col(node) != F.col("_root")).select(
         F.col(node).alias("src"), F.col("_root").alias("dst"))
 
 
@@ -46,10 +47,10 @@ def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             return links
         both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
         lowest = both.groupBy("node").agg(F.min("label").alias("_min"))
-        larger = both.join(lowest, "node").filter(F.col("label") > F.col("node")).select(
+        larger = both.join(splittable(lowest), "node").filter(F.col("label") > F.col("node")).select(
             F.col("label").alias("node"), F.least("node", "_min").alias("label")).distinct()
         root = larger.groupBy("node").agg(F.min("label").alias("_min"))
-        smaller = larger.join(root, "node").filter(F.col("label") != F.col("_min")).select(
+        smaller = larger.join(splittable(root), "node").filter(F.col("label") != F.col("_min")).select(
             F.col("label").alias("node"), F.col("_min").alias("label"))
         links = smaller.unionByName(root.withColumnRenamed("_min", "label")).distinct().checkpoint()
         after = _fingerprint(links)

@@ -24,9 +24,13 @@ from strata.sources.schemas import columns_of
 EVENT_COLUMNS = columns_of("customer_events")
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """One row per event id: the copy with the greatest created_at (a partial aggregate, no sort)."""
-    latest = events.groupBy("event_id").agg(F.max_by(F.struct(*EVENT_COLUMNS), "created_at").alias("_e"))
+def latest_events(events: DataFrame, *columns: str) -> DataFrame:
+    """One row per event id: the copy with the greatest created_at.
+
+    Only the named columns (default: all) are read and shuffled; long URLs
+    would otherwise make up most of the data.
+    """
+    latest = events.groupBy("event_id").agg(F.max_by(F.struct(*(columns or EVENT_COLUMNS)), "created_at").alias("_e"))
     return latest.select("_e.*")
 
 
@@ -153,16 +157,17 @@ def gap_sessionization(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 
 def gap_sessionization_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap_sessionization(latest_events(events_of(spark, data_dir)))
+    return gap_sessionization(latest_events(
+        events_of(spark, data_dir), "event_id", "customer_id", "session_id", "event_timestamp"))
 
 
 def session_transitions(events: DataFrame) -> DataFrame:
     """(state, next_state, transitions) over consecutive events of each session; the last moves to 'end'."""
     usable = events.filter(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
-        "session_id", "event_timestamp", "event_id", F.lower(F.trim(F.col("event_type"))).alias("state"))
+        "session_id", "event_timestamp", "event_id", F.lower(F.trim(F.col("event_type"))).alias("state"), F.lit(True).alias("event"))
     paired = with_neighbours(usable, ["session_id"], ["event_timestamp", "event_id"], F.to_date("event_timestamp"),
-                             ["state"], previous=False, following=True)
-    return paired.groupBy("state", F.coalesce(F.col("_next_state"), F.lit("end")).alias("next_state")).agg(
+                             ["state", "event"], previous=False, following=True)
+    return paired.groupBy("state", F.when(F.col("_next_event"), F.col("_next_state")).otherwise("end").alias("next_state")).agg(
         F.count(F.lit(1)).alias("transitions"))
 
 
@@ -202,7 +207,8 @@ def event_path_purchase_probability(events: DataFrame) -> DataFrame:
 
 
 def event_path_purchase_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_path_purchase_probability(latest_events(events_of(spark, data_dir)))
+    return event_path_purchase_probability(latest_events(
+        events_of(spark, data_dir), "event_id", "session_id", "event_type", "event_timestamp"))
 
 
 def approx_daily_unique_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:

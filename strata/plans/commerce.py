@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.config import DEFAULT_AS_OF, date_literal
 from strata.functions.numeric import conform, exact_ratio, flag, pct_r2, ratio_r2, zero_if_null
-from strata.operators.enrich import key_exists
+from strata.operators.enrich import key_exists, splittable
 from strata.operators.ranking import global_order
 from strata.plans.silver import category_group, is_successful, silver_customers, valid_order
 from strata.sources.raw import read_raw
@@ -61,25 +61,30 @@ def rfm_score(c: Column, n: Column) -> Column:
     return F.least(F.lit(5), F.lit(1) + F.floor(F.lit(5) * c / n)).cast("int")
 
 
+def worse_values(stats: DataFrame, column: str, worst_first: Column) -> DataFrame:
+    """The score of each distinct value of ``column``, from the number of customers with a worse one."""
+    values = stats.groupBy(column).agg(F.count(F.lit(1)).alias("_customers"))
+    ordered = global_order(values, [worst_first], running_sum=(F.col("_customers"), "_worse"), total_sum="_all")
+    return ordered.select(column, rfm_score(F.col("_worse"), F.col("_all")).alias(f"_{column}_score"))
+
+
 def customer_rfm_segments(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per ordering customer, and the RFM cell.
 
-    A score counts the customers with a strictly worse value; the counts are
-    whole-table ranks computed over range partitions, never in one task.
+    A score counts the customers with a strictly worse value. Customers are
+    counted per value first and only the distinct values are put in order, so
+    it does not matter how many customers share one, such as a single order.
     """
     stats = customer_order_stats(orders, as_of).select(
         "customer_id", F.col("days_since_last_order").alias("recency_days"),
         F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"))
-    r = global_order(stats, [F.col("recency_days").desc()], rank="_r", total_rows="_n")
-    f = global_order(r, [F.col("frequency").asc()], rank="_f")
-    m = global_order(f, [F.col("monetary").asc()], rank="_m")
-    n = F.col("_n")
-    scored = m.select(
+    scored = stats
+    for column, order in (("recency_days", F.desc), ("frequency", F.asc), ("monetary", F.asc)):
+        scored = scored.join(splittable(worse_values(stats, column, order(column))), column)
+    scored = scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
-        rfm_score(F.col("_r") - 1, n).alias("r_score"),
-        rfm_score(F.col("_f") - 1, n).alias("f_score"),
-        rfm_score(F.col("_m") - 1, n).alias("m_score"),
-    )
+        F.col("_recency_days_score").alias("r_score"), F.col("_frequency_score").alias("f_score"),
+        F.col("_monetary_score").alias("m_score"))
     out = scored.withColumn("rfm_cell", F.concat(
         F.lit("R"), F.col("r_score").cast("string"), F.lit("F"), F.col("f_score").cast("string"),
         F.lit("M"), F.col("m_score").cast("string")))
@@ -233,7 +238,7 @@ def top_products_per_category_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def lines_with_group(lines: DataFrame, products: DataFrame) -> DataFrame:
     groups = products.select("product_id", category_group(F.col("category")).alias("category_group")).dropDuplicates(["product_id"])
-    return lines.join(groups, "product_id", "left")
+    return lines.join(splittable(groups), "product_id", "left")
 
 
 def revenue_rollup_category_month(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -255,7 +260,7 @@ def category_monthly_revenue_growth(lines: DataFrame, products: DataFrame) -> Da
     months = lines.withColumn("month", month_start(F.col("order_date")))
     groups = products.select("product_id", category_group(F.col("category")).alias("category_group"))
     # Lines of unknown products get a null group: they still extend the calendar to the last month.
-    revenue = months.join(groups.dropDuplicates(["product_id"]), "product_id", "left").groupBy(
+    revenue = months.join(splittable(groups.dropDuplicates(["product_id"])), "product_id", "left").groupBy(
         "category_group", "month").agg(F.sum("net").alias("_rev"))
     # One row per group and month: bounded by the calendar, so whole-table windows are cheap here.
     revenue = revenue.withColumn("_last", F.max("month").over(Window.partitionBy()))
@@ -343,7 +348,7 @@ def basket_pair_counts(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     baskets = lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     n_baskets = baskets.select("order_id").distinct().count()
-    frequent = baskets.join(per_product.filter(F.col("orders") >= min_orders).select("product_id"), "product_id", "left_semi")
+    frequent = baskets.join(splittable(per_product.filter(F.col("orders") >= min_orders).select("product_id")), "product_id", "left_semi")
     a, b = frequent.alias("a"), frequent.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id"))).select(
         F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))

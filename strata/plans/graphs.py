@@ -27,7 +27,8 @@ def customer_identity_clusters(customers: DataFrame, events: DataFrame) -> DataF
 
 
 def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_identity_clusters(read_raw(spark, data_dir, "customers"), latest_events(events_of(spark, data_dir)))
+    return customer_identity_clusters(read_raw(spark, data_dir, "customers"), latest_events(
+        events_of(spark, data_dir), "customer_id", "session_id"))
 
 
 def copurchase_edges(lines: DataFrame) -> DataFrame:

@@ -104,8 +104,8 @@ def test_path_probabilities_match_linear_solve(spark, sf001):
     got = {r.state: (r.transitions_out, r.p_purchase) for r in clickstream.event_path_purchase_probability_job(spark, sf001).collect()}
     _, rows = duckdb_rows(f"""WITH e AS (SELECT session_id, event_timestamp, event_id, lower(trim(event_type, ' ')) AS s FROM {LATEST}
                                          WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL)
-                              SELECT s, COALESCE(LEAD(s) OVER (PARTITION BY session_id ORDER BY event_timestamp, event_id), 'end') AS t
-                              FROM e""", sf001)
+                              SELECT s, CASE WHEN LEAD(1) OVER w IS NULL THEN 'end' ELSE LEAD(s) OVER w END AS t
+                              FROM e WINDOW w AS (PARTITION BY session_id ORDER BY event_timestamp, event_id)""", sf001)
     counts = {}
     for s, t in rows:
         counts[(s, t)] = counts.get((s, t), 0) + 1
