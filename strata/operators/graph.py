@@ -47,10 +47,10 @@ def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             return links
         both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
         lowest = both.groupBy("node").agg(F.min("label").alias("_min"))
-        larger = both.join(splittable(lowest), "node").filter(F.col("label") > F.col("node")).select(
-            F.col("label").alias("node"), F.least("node", "_min").alias("label")).distinct()
+        larger = both.join(lowest, "node").filter(F.col("label") > F.col("node")).select(
+            F.col("label").alias("node"), F.least("node", "_min").alias("label"))
         root = larger.groupBy("node").agg(F.min("label").alias("_min"))
-        smaller = larger.join(splittable(root), "node").filter(F.col("label") != F.col("_min")).select(
+        smaller = larger.join(root, "node").filter(F.col("label") != F.col("_min")).select(
             F.col("label").alias("node"), F.col("_min").alias("label"))
         links = smaller.unionByName(root.withColumnRenamed("_min", "label")).distinct().checkpoint()
         after = _fingerprint(links)
