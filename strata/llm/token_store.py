@@ -25,6 +25,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from strata.llm.batches import text_chunks, text_or_empty
 from strata.sources.store import shared_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Punctuation that often ends a word.
+MARKS = b".,;:!?"
 BLOCKS = "part int, block int, first bigint, bits int, n_tokens bigint, doc_ids array<bigint>, doc_starts array<bigint>, payload binary"
 
 
@@ -98,20 +101,49 @@ class WordEncoder:
         if len(known) + len(new) > self.max_words:
             known.clear()
             new = list(set().union(*words))
-        for i in range(0, len(new), 8192):
-            part = new[i:i + 8192]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False), strict=True):
-                known[word] = np.array(got.ids, "<u4").tobytes()
+        known.update(zip(new, self._encode_words(new), strict=True))
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words.
+
+        The tokenizer lowers letters and separates them from punctuation, so a word
+        that differs from another by capitals or a final comma costs nothing more.
+        """
+        parts = []
+        for word in words:
+            core = word.rstrip(MARKS)
+            if not core[-1:].isalnum():
+                core = word
+            parts.append((core.lower() if core.isalnum() else core, word[len(core):]))
+        pieces = {piece: self.known.get(piece) for piece in chain.from_iterable(parts)}
+        # Plain lower-case letters need no normalising or splitting, only the merges.
+        merge = self.tokenizer.model.tokenize
+        rest = []
+        for piece, ids in pieces.items():
+            if ids is None and piece.isalpha():
+                pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in merge(piece.decode())])
+            elif ids is None:
+                rest.append(piece)
+        for i in range(0, len(rest), 8192):
+            part = rest[i:i + 8192]
+            for piece, got in zip(part, self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False), strict=True):
+                pieces[piece] = np.array(got.ids, "<u4").tobytes()
+        return [pieces[core] + pieces[tail] for core, tail in parts]
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per Python worker, so a task starts with the words of the tasks before it."""
+    return WordEncoder(path)
+
 
 def _write_blocks(path: str, end_id: int, bits: int, block_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part, block, first = TaskContext.get().partitionId(), 0, 0
-        encoder, end = WordEncoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         doc_ids: list[int | None] = []
         held: list[bytes] = []
         size = 0

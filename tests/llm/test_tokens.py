@@ -11,12 +11,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strata.llm.byte_bpe import PATTERN, RANKS_FILE, codec, encode_texts, read_ranks
-from strata.llm.token_store import TOKENIZER_FILE, pack, read_tokens, unpack, write_tokens
+from strata.llm.token_store import TOKENIZER_FILE, WordEncoder, pack, read_tokens, unpack, write_tokens
 from tests.llm.rows import documents
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 LIBRARY = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
+WORD_LIBRARY = Tokenizer.from_file(WORDS)
 TEXTS = [None, "", " ", "Hello, world! It's  fine.\n\n\tNext", "naïve Straße 東京 😀é", "a" * 50_000, "x\x1cy  z", "<|endoftext|>", "ΟΔΟΣ"]
 
 
@@ -36,6 +37,14 @@ def test_encoded_rows(spark):
         assert rows[i] == (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text(st.sampled_from("aeHKst oß'01!,.?<|>\n\" É\u0331é\u0301\xa0ΣσİK"), max_size=40) | st.text(max_size=30))
+def test_word_encoder_agrees_with_the_library(text):
+    text = text + " <|endoftext|>, <|ENDOFTEXT|>. Isn't it's"
+    ids = WordEncoder(WORDS).encode([text.encode()])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == WORD_LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype(np.uint32)
