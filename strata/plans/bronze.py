@@ -29,33 +29,33 @@ def publish_bronze(spark: SparkSession, data_dir: str, entity: str, clock: RunCl
     return publish_view(bronze(spark, data_dir, entity, clock), f"bronze_{entity}")
 
 
-def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "customers")
+def bronze_customers(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "customers", clock)
 
 
-def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "orders")
+def bronze_orders(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "orders", clock)
 
 
-def bronze_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "order_items")
+def bronze_order_items(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "order_items", clock)
 
 
-def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "products")
+def bronze_products(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "products", clock)
 
 
-def bronze_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "stores")
+def bronze_stores(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "stores", clock)
 
 
-def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "inventory")
+def bronze_inventory(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "inventory", clock)
 
 
-def bronze_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "payments")
+def bronze_payments(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "payments", clock)
 
 
-def bronze_customer_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_bronze(spark, data_dir, "customer_events")
+def bronze_customer_events(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return publish_bronze(spark, data_dir, "customer_events", clock)

@@ -49,6 +49,7 @@ def build_layers(
     put("silver_payments", S.silver_payments(b("payments"), b("orders"), clock), "silver")
     put("silver_inventory", S.silver_inventory(b("inventory"), out["silver_products"], out["silver_stores"], clock), "silver")
     put("silver_order_items", S.silver_order_items(b("order_items"), out["silver_products"], out["silver_orders"], clock), "silver")
+    S.warn_of_null_sessions(b("customer_events"))
     put("silver_customer_events", S.silver_customer_events(b("customer_events"), out["silver_customers"], clock), "silver")
 
     put("gold_daily_revenue", G.gold_daily_revenue(out["silver_orders"], clock), "gold")

@@ -105,7 +105,8 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_summary(latest_events(events_of(spark, data_dir)))
+    return session_summary(latest_events(
+        events_of(spark, data_dir), "event_id", "customer_id", "session_id", "event_type", "event_timestamp", "page_url"))
 
 
 ORDERED_STAGES = ("page_view", "product_view", "add_to_cart", "checkout", "purchase")
@@ -139,7 +140,7 @@ def ordered_session_funnel(events: DataFrame, stages: tuple[str, ...] = ORDERED_
 
 
 def ordered_session_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ordered_session_funnel(latest_events(events_of(spark, data_dir)))
+    return ordered_session_funnel(latest_events(events_of(spark, data_dir), "session_id", "event_type", "event_timestamp"))
 
 
 def gap_sessionization(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -245,7 +246,7 @@ def approx_top_pages(events: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def approx_top_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_pages(latest_events(events_of(spark, data_dir)))
+    return approx_top_pages(latest_events(events_of(spark, data_dir), "page_url"))
 
 
 def customer_360(
@@ -283,7 +284,8 @@ def customer_360(
                         "sessions_30d bigint, last_event_time timestamp_ntz")
 
 
-def customer_360_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_360_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return customer_360(
         read_raw(spark, data_dir, "customers"), read_raw(spark, data_dir, "orders"),
-        read_raw(spark, data_dir, "payments"), latest_events(events_of(spark, data_dir)))
+        read_raw(spark, data_dir, "payments"),
+        latest_events(events_of(spark, data_dir), "customer_id", "session_id", "event_timestamp"), as_of)

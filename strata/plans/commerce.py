@@ -92,8 +92,8 @@ def customer_rfm_segments(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
                         "r_score int, f_score int, m_score int, rfm_cell string")
 
 
-def customer_rfm_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_rfm_segments(valid_orders_of(spark, data_dir))
+def customer_rfm_segments_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return customer_rfm_segments(valid_orders_of(spark, data_dir), as_of)
 
 
 def monthly_cohort_retention(orders: DataFrame) -> DataFrame:
@@ -175,8 +175,8 @@ def churn_risk_customers(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF, low:
                         "last_order_date date, days_since_last_order int")
 
 
-def churn_risk_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return churn_risk_customers(valid_orders_of(spark, data_dir))
+def churn_risk_customers_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return churn_risk_customers(valid_orders_of(spark, data_dir), as_of)
 
 
 def email_domain_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -334,9 +334,9 @@ def product_days_of_cover(
     return conform(out, "product_id bigint, on_hand bigint, units_30d bigint, daily_rate decimal(38,6), days_of_cover decimal(38,2)")
 
 
-def product_days_of_cover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_days_of_cover_job(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return product_days_of_cover(
-        read_raw(spark, data_dir, "products"), read_raw(spark, data_dir, "inventory"), valid_order_lines(spark, data_dir))
+        read_raw(spark, data_dir, "products"), read_raw(spark, data_dir, "inventory"), valid_order_lines(spark, data_dir), as_of)
 
 
 def basket_pair_counts(lines: DataFrame, min_orders: int = 2) -> DataFrame:

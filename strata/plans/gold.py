@@ -454,32 +454,58 @@ def gold_inventory_alerts(inventory: DataFrame, clock: RunClock = RunClock()) ->
 def gold_daily_customer_events(events: DataFrame, clock: RunClock = RunClock()) -> DataFrame:
     """Per (customer_id, event_date) activity from silver_customer_events.
 
-    Distinct counts are planned by Catalyst as an expand plus partial
-    aggregation, so a customer with a large share of the events is spread
-    over many tasks instead of collecting its values in one.
+    Rows are first reduced to one per customer, day and event id, so distinct
+    events per type become plain sums. Only sessions are left to count as a
+    distinct value, which needs no copies of the rows and still spreads a
+    customer with a large share of the events over many tasks. Devices and
+    browsers have few values and are kept as small sets.
     """
     etype = F.lower(F.col("event_type"))
-
-    def stage(name: str) -> Column:
-        return F.countDistinct(F.when(etype == name, F.col("event_id")))
-
-    out = events.groupBy("customer_id", F.to_date("event_timestamp").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        stage("page_view").alias("page_views"),
-        stage("product_view").alias("product_views"),
-        stage("add_to_cart").alias("add_to_cart"),
-        stage("checkout").alias("checkouts"),
-        stage("purchase").alias("purchases"),
-        F.countDistinct("session_id").alias("sessions_count"),
-        F.avg("event_sequence_in_session").alias("avg_events_per_session"),
-        F.countDistinct("device_type").alias("unique_devices_used"),
-        F.countDistinct("browser").alias("unique_browsers_used"),
-        F.max("device_category").alias("primary_device_category"),
-        F.max("browser").alias("primary_browser"),
+    keys = ["customer_id", "event_date"]
+    stages = {"page_views": "page_view", "product_views": "product_view", "add_to_cart": "add_to_cart",
+              "checkouts": "checkout", "purchases": "purchase"}
+    counted = F.col("event_id").isNotNull()
+    # Events without an id are kept apart by session, so the sets of one row stay small.
+    unnamed = F.when(~counted, F.col("session_id")).alias("_unnamed")
+    single = events.groupBy("customer_id", F.to_date("event_timestamp").alias("event_date"), "event_id", unnamed).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.max((counted & (etype == kind)).cast("int")).alias(name) for name, kind in stages.items()],
+        F.collect_set("session_id").alias("_sessions"),
+        F.sum("event_sequence_in_session").alias("_positions"),
+        F.count("event_sequence_in_session").alias("_numbered"),
+        F.collect_set("device_type").alias("_devices"),
+        F.collect_set("browser").alias("_browsers"),
+        F.max("device_category").alias("device_category"),
         F.max(F.col("is_conversion").cast("int")).alias("had_conversion"),
         F.max((etype == "purchase").cast("int")).alias("made_purchase"),
-        F.min("event_timestamp").alias("first_event_time"),
-        F.max("event_timestamp").alias("last_event_time"),
+        F.min("event_timestamp").alias("_first"),
+        F.max("event_timestamp").alias("_last"),
+        F.max("customer_name").alias("customer_name"),
+        F.max("customer_email").alias("customer_email"),
+    )
+    # An id that was reused in several sessions gives a row for each; only the first one carries its counts.
+    single = single.select("*", F.posexplode_outer("_sessions").alias("_place", "_session"))
+    first = F.coalesce(F.col("_place"), F.lit(0)) == 0
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(first, F.col(name))), F.lit(0))
+
+    def values(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(name)))
+
+    out = single.groupBy(*keys).agg(
+        total("_rows").alias("total_events"),
+        *[total(name).alias(name) for name in stages],
+        F.countDistinct("_session").alias("sessions_count"),
+        F.try_divide(total("_positions").cast("double"), total("_numbered")).alias("avg_events_per_session"),
+        F.size(values("_devices")).alias("unique_devices_used"),
+        F.size(values("_browsers")).alias("unique_browsers_used"),
+        F.max("device_category").alias("primary_device_category"),
+        F.array_max(values("_browsers")).alias("primary_browser"),
+        F.max("had_conversion").alias("had_conversion"),
+        F.max("made_purchase").alias("made_purchase"),
+        F.min("_first").alias("first_event_time"),
+        F.max("_last").alias("last_event_time"),
         F.max("customer_name").alias("customer_name"),
         F.max("customer_email").alias("customer_email"),
     )
@@ -500,56 +526,56 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by: list[s
     return TableStore.for_session(spark).replace(df, "gold", name, partition_by)
 
 
-def gold_daily_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_daily_revenue_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     stored = _publish(spark, gold_daily_revenue(s.orders(), s.clock), "gold_daily_revenue")
     return stored.orderBy(F.col("order_date").desc_nulls_first())
 
 
-def gold_customer_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_customer_metrics_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     return _publish(spark, gold_customer_metrics(s.customers(), s.orders(), s.clock), "gold_customer_metrics")
 
 
-def gold_product_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_product_performance_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     df = gold_product_performance(s.products(), s.order_items(), s.inventory(), s.clock)
     return _publish(spark, df, "gold_product_performance").orderBy(F.col("total_revenue").desc_nulls_first())
 
 
-def gold_store_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_store_performance_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     return _publish(spark, gold_store_performance(s.stores(), s.inventory(), s.clock), "gold_store_performance")
 
 
-def gold_payment_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_payment_analytics_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     stored = _publish(spark, gold_payment_analytics(s.payments(), s.clock), "gold_payment_analytics")
     return stored.orderBy(F.col("total_transaction_volume").desc_nulls_first())
 
 
-def gold_gateway_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, gold_gateway_stats(Silver(spark, data_dir).payments()), "gold_gateway_stats")
+def gold_gateway_stats_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, gold_gateway_stats(Silver(spark, data_dir, clock).payments()), "gold_gateway_stats")
 
 
-def gold_payment_monthly_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = gold_payment_monthly_trends(Silver(spark, data_dir).payments())
+def gold_payment_monthly_trends_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    df = gold_payment_monthly_trends(Silver(spark, data_dir, clock).payments())
     return _publish(spark, df, "gold_payment_monthly_trends")
 
 
-def gold_customer_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_customer_funnel_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     stored = _publish(spark, gold_customer_funnel(s.customer_events(numbered=False), s.clock), "gold_customer_funnel")
     return stored.orderBy(F.col("dimension_type").asc_nulls_last(), F.col("dimension_value").asc_nulls_last())
 
 
-def gold_inventory_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_inventory_alerts_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     stored = _publish(spark, gold_inventory_alerts(s.inventory(), s.clock), "gold_inventory_alerts")
     return stored.orderBy("priority_rank")
 
 
-def gold_daily_customer_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Silver(spark, data_dir)
+def gold_daily_customer_events_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    s = Silver(spark, data_dir, clock)
     df = gold_daily_customer_events(s.customer_events(), s.clock)
     return _publish(spark, df, "gold_daily_customer_events")

@@ -424,41 +424,46 @@ def null_session_rows(events: DataFrame) -> int:
     return events.filter(F.col("session_id").isNull()).count()
 
 
+def warn_of_null_sessions(events: DataFrame) -> None:
+    """Log how many events have no session id, if any."""
+    nulls = null_session_rows(events)
+    if nulls:
+        log.warning("silver_customer_events: %d rows have no session id; numbered as one group", nulls)
+
+
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return TableStore.for_session(spark).replace(df, "silver", name)
 
 
-def silver_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).customers(), "silver_customers")
+def silver_customers_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).customers(), "silver_customers")
 
 
-def silver_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).orders(), "silver_orders")
+def silver_orders_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).orders(), "silver_orders")
 
 
-def silver_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).products(), "silver_products")
+def silver_products_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).products(), "silver_products")
 
 
-def silver_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).stores(), "silver_stores")
+def silver_stores_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).stores(), "silver_stores")
 
 
-def silver_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).payments(), "silver_payments")
+def silver_payments_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).payments(), "silver_payments")
 
 
-def silver_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).inventory(), "silver_inventory")
+def silver_inventory_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).inventory(), "silver_inventory")
 
 
-def silver_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, Silver(spark, data_dir).order_items(), "silver_order_items")
+def silver_order_items_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    return _publish(spark, Silver(spark, data_dir, clock).order_items(), "silver_order_items")
 
 
-def silver_customer_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = Silver(spark, data_dir)
-    nulls = null_session_rows(silver.bronze("customer_events"))
-    if nulls:
-        log.warning("silver_customer_events: %d rows have no session id; numbered as one group", nulls)
+def silver_customer_events_job(spark: SparkSession, data_dir: str, clock: RunClock = RunClock()) -> DataFrame:
+    silver = Silver(spark, data_dir, clock)
+    warn_of_null_sessions(silver.bronze("customer_events"))
     return _publish(spark, silver.customer_events(), "silver_customer_events")

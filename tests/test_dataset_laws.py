@@ -71,3 +71,16 @@ def test_daily_activity_minutes_cross_boundaries(spark):
                    F.lit(None).cast("string").alias("customer_email"))
     r = gold.gold_daily_customer_events(ev).collect()[0]
     assert (r.total_active_minutes, r.made_purchase, r.purchases, r.page_views) == (1, 1, 1, 1)
+
+
+def test_daily_activity_counts_reused_and_missing_event_ids(spark):
+    day = dt.datetime(2024, 1, 1, 10)
+    rows = [(1, 1, "a", "page_view", day, "tv", 1), (1, 1, "a", "page_view", day, "tv", 2), (1, 1, "b", "purchase", day, "pc", 1),
+            (None, 1, "c", "page_view", day, None, 3), (None, 1, None, "page_view", day, "pc", None)]
+    ev = spark.createDataFrame(rows, "event_id bigint, customer_id bigint, session_id string, event_type string, "
+                                     "event_timestamp timestamp_ntz, device_type string, event_sequence_in_session int")
+    ev = ev.select("*", F.lit("x").alias("browser"), F.lit("Other").alias("device_category"), F.lit(False).alias("is_conversion"),
+                   F.lit("n").alias("customer_name"), F.lit("e").alias("customer_email"))
+    (r,) = gold.gold_daily_customer_events(ev).collect()
+    assert (r.total_events, r.page_views, r.purchases, r.sessions_count, r.unique_devices_used) == (5, 1, 1, 3, 2)
+    assert r.avg_events_per_session == 7 / 4

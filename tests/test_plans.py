@@ -59,3 +59,7 @@ def test_scans_read_only_needed_columns(plans):
     schemas = [line for line in plans["gold_customer_funnel"].splitlines() if line.startswith("ReadSchema")]
     event_scans = [line for line in schemas if "event_type" in line]
     assert event_scans and all("page_url" not in line for line in event_scans)
+
+
+def test_daily_activity_does_not_multiply_rows(plans):
+    assert "Expand" not in plans["gold_daily_customer_events"]
