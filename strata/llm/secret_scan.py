@@ -99,6 +99,18 @@ def random_strings(candidates: list[str], fdr: float = 0.001, significance: floa
     return [v <= limit for v in values]
 
 
+def _uncovered(spans: list[tuple[int, int]], known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ascending ``spans`` that overlap none of ``known`` (by start), in one pass over both."""
+    out, at, reach = [], 0, 0
+    for start, end in spans:
+        while at < len(known) and known[at][0] < end:
+            reach = max(reach, known[at][1])
+            at += 1
+        if reach <= start:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; offsets count code points.
 
@@ -108,8 +120,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    spans = [m.span() for m in UNBROKEN.finditer(text)]
-    spans = [(a, b) for a, b in spans if not any(a < d and c < b for _, c, d in found)]
+    spans = _uncovered([m.span() for m in UNBROKEN.finditer(text)], sorted((c, d) for _, c, d in found))
     if spans:
         found += [("random", a, b) for (a, b), hit in zip(spans, random_strings([text[a:b] for a, b in spans]), strict=True) if hit]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
