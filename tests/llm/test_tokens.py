@@ -38,13 +38,21 @@ def test_encoded_rows(spark):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(st.sampled_from("aeHKst oß'01!,.?<|>\n\" É\u0331é\u0301\xa0ΣσİK"), max_size=40) | st.text(max_size=30))
+@given(st.text(st.sampled_from("aeHKst oß'01!,.?<|>$_\n\" ÉñÇÿ×÷ª\u0331é\u0301\xa0ΣσİK"), max_size=40) | st.text(max_size=30))
 def test_word_encoder_agrees_with_the_library(text):
     text = text + " <|endoftext|>, <|ENDOFTEXT|>. Isn't it's"
     ids = WordEncoder(WORDS).encode([text.encode()])[0]
     assert np.frombuffer(ids, "<u4").tolist() == WORD_LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_forgets_only_its_memory():
+    rng = random.Random(3)
+    encoder = WordEncoder(WORDS, max_words=20)
+    for _ in range(50):
+        text = " ".join("".join(rng.choices("abé.$", k=2)) for _ in range(rng.choice([5, 60])))
+        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u4").tolist() == WORD_LIBRARY.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 32])
 def test_packed_ids_come_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype(np.uint32)
