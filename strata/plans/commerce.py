@@ -16,6 +16,7 @@ from strata.config import DEFAULT_AS_OF, date_literal
 from strata.functions.numeric import conform, exact_ratio, flag, pct_r2, ratio_r2, zero_if_null
 from strata.operators.enrich import key_exists, splittable
 from strata.operators.ranking import global_order
+from strata.operators.sessions import with_neighbours
 from strata.plans.silver import category_group, is_successful, silver_customers, valid_order
 from strata.sources.raw import read_raw
 
@@ -148,6 +149,28 @@ def monthly_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFram
     return monthly_cohort_retention(valid_orders_of(spark, data_dir))
 
 
+def customer_lifetime_orders_gap(orders: DataFrame) -> DataFrame:
+    """Days between consecutive orders of each customer, with the median gap of the first-order month.
+
+    Customers are ordered in monthly chunks, so one with very many orders is
+    spread over tasks. The median comes from counts per cohort and gap.
+    """
+    cohorts = orders.groupBy("customer_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
+    placed = with_neighbours(orders.select("order_id", "customer_id", "order_date"), ["customer_id"], ["order_date", "order_id"],
+                             month_start(F.col("order_date")), ["order_date"])
+    gaps = placed.filter(F.col("_prev_order_date").isNotNull()).select(
+        "order_id", "customer_id", F.col("_prev_order_date").alias("previous_order_date"), "order_date",
+        F.datediff("order_date", "_prev_order_date").alias("gap_days")).join(splittable(cohorts), "customer_id")
+    counts = gaps.groupBy("cohort_month", "gap_days").agg(F.count(F.lit(1)).alias("_n"))
+    medians = counts.groupBy("cohort_month").agg(F.percentile("gap_days", 0.5, F.col("_n")).alias("cohort_median_gap"))
+    return conform(gaps.join(splittable(medians), "cohort_month"), "order_id bigint, customer_id bigint, cohort_month date, "
+                   "previous_order_date date, order_date date, gap_days int, cohort_median_gap decimal(11,1)")
+
+
+def customer_lifetime_orders_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_lifetime_orders_gap(valid_orders_of(spark, data_dir))
+
+
 def new_vs_returning_daily(orders: DataFrame) -> DataFrame:
     """Per order date: first-time versus returning customers and their revenue."""
     first = orders.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
