@@ -147,8 +147,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = iter(minwise_tokens(shingles, starts))
         tokens = [next(rows).tobytes() if n else None for n in sizes]
         yield pa.RecordBatch.from_arrays(
-            [chunk.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(set_keys(shingles, starts), mask=sizes == 0), pa.array(tokens, pa.binary())],
-            ["doc_id", "n_shingles", "set_key", "tokens"])
+            [chunk.column("doc_id"), chunk.column("text_key"), pa.array(sizes, pa.int64()), pa.array(set_keys(shingles, starts), mask=sizes == 0), pa.array(tokens, pa.binary())],
+            ["doc_id", "text_key", "n_shingles", "set_key", "tokens"])
 
 
 def _branch(trees: int):
@@ -291,9 +291,19 @@ def candidate_links(sets: DataFrame, trees: int, max_node: int, max_depth: int)
     return _by_task(tasks.join(sets.select("set_key", "sketch"), "set_key")).mapInArrow(_compare_tokens, "src bigint, dst bigint")
 
 
-def near_duplicates(docs: DataFrame, trees: int = TREES, max_node: int = 2000, max_depth: int = 8,
-                    max_shingles: int = 2_000_000) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
+def text_key() -> Column:
+    """Tells apart the texts of rows that share a doc_id."""
+    return F.xxhash64(text_or_empty())
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, kept. The options are those of ``judged_texts``."""
+    return judged_texts(docs, **options).drop("text_key")
+
+
+def judged_texts(docs: DataFrame, trees: int = TREES, max_node: int = 2000, max_depth: int = 8,
+                 max_shingles: int = 2_000_000) -> DataFrame:
+    """One row per row of ``docs``: doc_id, text_key, n_shingles, component_id, kept.
 
     ``component_id`` is the smallest doc_id that links lead to, itself included;
     that document is ``kept``. ``max_node``: sets compared in one task by tokens.
@@ -306,7 +316,8 @@ def near_duplicates(docs: DataFrame, trees: int = TREES, max_node: int = 2000, m
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    signed = texts.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, set_key bigint, tokens binary").checkpoint()
+    signed = texts.withColumn("text_key", text_key()).mapInArrow(
+        _signatures, "doc_id bigint, text_key bigint, n_shingles bigint, set_key bigint, tokens binary").checkpoint()
     sets = signed.filter("set_key is not null").dropDuplicates(["set_key"]).select(
         "set_key", "doc_id", "n_shingles", "tokens", _sketch("tokens").alias("sketch")).checkpoint()
     clusters = component_roots(candidate_links(sets, trees, max_node, max_depth))
@@ -326,8 +337,8 @@ def near_duplicates(docs: DataFrame, trees: int = TREES, max_node: int = 2000, m
     components = placed.groupBy("label").agg(F.min("_lowest").alias("component_id"))
     named = placed.join(components, "label").select("set_key", "component_id")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return signed.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def _sketch(tokens: str) -> Column:
@@ -336,9 +347,11 @@ def _sketch(tokens: str) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = near_duplicates(docs, **options).filter(~F.col("kept")).select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("__dropped")), "left_anti")
+    """The rows of ``docs`` that stay, with all their columns; each text under a repeated or null doc_id is judged by itself."""
+    dropped = judged_texts(docs, **options).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("__dropped"), F.col("text_key").alias("__text")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("__dropped")) & (text_key() == F.col("__text"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

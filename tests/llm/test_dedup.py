@@ -101,6 +101,16 @@ def test_near_duplicates_of_odd_tables(spark):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_only_the_near_copy_under_a_shared_id_is_dropped(spark):
+    text = "one two three four five six"
+    stay = [(5, text), (5, text), (5, "other words under the same id"), (7, text + " " + text), (None, None),
+            (None, "a text of its own without an id"), (8, "a text of its own under a repeated id")]
+    docs = documents(spark, [*stay, (None, text), (8, text.upper())])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(stay, key=str)
+
+
 def test_word_hashes_do_not_depend_on_the_slices():
     data = np.frombuffer(b"some words some words a", np.uint8)
     starts, ends = np.array([0, 5, 11, 16, 22]), np.array([4, 10, 15, 21, 23])
