@@ -4,8 +4,9 @@ Known shapes are assignments to names such as ``password`` or ``api_key``,
 access keys with a fixed prefix, and long hexadecimal strings. Everything else
 that is long and unbroken goes through a battery of tests:
 
-1. The encoding is inferred from the characters used (hexadecimal, base32,
-   letters and digits, or base64), which fixes the alphabet of a random string.
+1. The encoding is inferred from the characters used (hexadecimal, letters,
+   base32, letters and digits, each also in one case only, or base64), which
+   fixes the alphabet of a random string.
 2. Three tests ask whether the string could be random over that alphabet:
    chi-squared uniformity of the characters, runs above and below the middle of
    the alphabet, and serial correlation of neighbours. Fisher's method combines
@@ -39,7 +40,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + LOWER + DIGITS,
+#: Smaller alphabets first: a long string that never uses half of its alphabet does not look random.
+ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, LOWER + "234567", UPPER + "234567",
+             LOWER + DIGITS, UPPER + DIGITS, UPPER + LOWER, UPPER + LOWER + DIGITS,
              UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_")
 #: Shares of letters in ordinary text in per mille, a to z; in identifiers and paths also other characters.
 LETTER_SHARES = (82, 15, 28, 43, 127, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
@@ -80,8 +83,11 @@ def randomness(text: str, alphabet: str) -> float:
 
 
 def text_likeness(text: str, alphabet: str) -> float:
-    """Upper bound of the p-value that ``text`` is written like ordinary text rather than random."""
-    evidence = sum(np.log(1 / len(alphabet) / TEXT_SHARES[c]) for c in text)
+    """Upper bound of the p-value that ``text`` is written like ordinary text rather than random.
+
+    Words in capitals are ordinary text too, so a string without lower-case letters is judged as if it had only those.
+    """
+    evidence = sum(np.log(1 / len(alphabet) / TEXT_SHARES[c]) for c in (text.lower() if text.isupper() else text))
     return float(np.exp(-max(evidence, 0.0)))
 
 

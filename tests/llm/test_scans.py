@@ -49,6 +49,20 @@ def test_cues_and_schemes():
     assert found == [("account", "DE89 3704 0044 0532 0130 00"), ("login", "user:pw123")]
 
 
+def test_random_strings_of_every_encoding_and_length():
+    rng = random.Random(7)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (lower, upper, lower + "234567", upper + "234567", lower + digits, upper + digits, lower + upper,
+                     lower + upper + digits, lower + upper + digits + "+/", lower + upper + digits + "-_"):
+        for size in (20, 32, 48, 64, 100, 128, 200):
+            keys = ["".join(rng.choices(alphabet, k=size)) for _ in range(100)]
+            assert sum(random_strings([k])[0] for k in keys) >= (80 if size == 20 else 90), (alphabet, size)
+    words = ["order", "customer", "information", "from", "the", "international", "list", "between"]
+    for year in ("", "2019"):
+        plain = ["".join(rng.choices(words, k=5)) + year for _ in range(200)]
+        assert not any(random_strings([w])[0] or random_strings([w.upper()])[0] for w in plain)
+
+
 def test_random_strings_are_told_from_words():
     rng = random.Random(6)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
