@@ -17,6 +17,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -30,15 +31,27 @@ SCHEMA = "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone big
 
 DIGITS = "0123456789"
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+ALPHANUMERIC = frozenset(LETTERS + DIGITS)
 LOCAL = frozenset(LETTERS + DIGITS + "._%+-")
 # Boundaries of a number once its first digit is known.
 NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])*")
 ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"[\x20:#=-]*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
+# Words are cut at 40 characters, so that a cue never looks far ahead.
+WORD = re.compile(r"[\W_]*([^\W_]{1,40})")
 LOGIN = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 CUES = ("iban", "account", "konto", "compte", "cuenta")
+#: An account number starts at one of so many words after its cue.
+REACH = 6
+#: Characters in the account numbers of each country.
+ACCOUNT_SIZES = {c: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for c in countries.split()}
 
 
 def luhn(digits: str) -> bool:
@@ -58,6 +71,24 @@ def bank_account(number: str) -> bool:
     return 15 <= len(number) <= 34 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
 
 
+def account_after(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the first valid account number that begins within a few words from ``at``.
+
+    More groups of capitals or digits may follow a number. The country gives its
+    length; for other countries the longest run of groups with a right checksum counts.
+    """
+    for word in islice(WORD.finditer(text, at), REACH):
+        if match := ACCOUNT.match(text, word.start(1)):
+            start, last = match.span()
+            for end in range(last, start + 14, -1):
+                if text[end - 1] == " " or text[end:end + 1] in ALPHANUMERIC:
+                    continue
+                number = text[start:end].replace(" ", "")
+                if ACCOUNT_SIZES.get(number[:2], len(number)) == len(number) and bank_account(number):
+                    return start, end
+    return None
+
+
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -80,7 +111,7 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
     of a phone number can also be a card number.
     """
     found: list[tuple[str, int, int]] = []
-    email_from = card_from = address_from = phone_from = 0
+    email_from = card_from = address_from = phone_from = account_from = 0
     for at, anchor in _anchors().iter(text):
         if anchor == "0":
             if at >= card_from:
@@ -115,9 +146,10 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "/":
             if match := LOGIN.match(text, at + 1):
                 found.append(("login", match.start(1), match.end(1)))
-        elif match := ACCOUNT.match(text, at + 1):
-            if bank_account(match[1].replace(" ", "")):
-                found.append(("account", match.start(1), match.end(1)))
+        elif at >= account_from and (span := account_after(text, at + 1)):
+            # Further cues before the same number add nothing.
+            account_from = span[1]
+            found.append(("account", *span))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

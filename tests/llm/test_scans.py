@@ -49,6 +49,18 @@ def test_cues_and_schemes():
     assert found == [("account", "DE89 3704 0044 0532 0130 00"), ("login", "user:pw123")]
 
 
+def test_account_numbers_among_other_words():
+    # Made up; the account numbers are the usual examples of their formats.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947"
+    for before, number, after in [("IBAN: ", german, " BIC: COBADEFFXXX"), ("IBAN ", german, " 2024 05 12"), ("IBAN No. ", german, ""),
+                                  ("account number: ", british, " A1"), ("Account (IBAN) of the holder is ", norwegian, " OK"),
+                                  ("IBAN" + " " * 99, german, "."), ("IBAN", british, ""), ("KONTO\n", norwegian, " 12 34 56")]:
+        text = before + number + after
+        assert [text[a:b] for kind, a, b in find_personal_data(text) if kind == "account"] == [number], text
+    for text in [f"IBAN {german}1", "account " + "word " * 9 + german, german, "IBAN DE89 3704 0044 0532 0130 01 BIC"]:
+        assert not [s for s in find_personal_data(text) if s[0] == "account"], text
+
+
 def test_random_strings_of_every_encoding_and_length():
     rng = random.Random(7)
     lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
