@@ -4,8 +4,9 @@ Fixed rules name a host, which includes its subdomains, and the beginning of a
 path. URLs that a rule decides are also the labelled examples for the rest:
 
 1. Each host has a tree of path segments. From the top, a segment stays as it is
-   if it is common under its parent; rare ones such as ids and titles are merged
-   into one wildcard branch, which turns paths into templates like ``/en/*``.
+   if it is common under its parent, on the host or over all hosts; rare ones such
+   as ids and titles are merged into one wildcard branch, which turns paths into
+   templates like ``/en/*``.
 2. The share of blocked URLs of a template is smoothed with that of the same
    template on all hosts, and that one with the share of all labelled URLs.
 3. A host's branch that does not differ significantly from the template's share
@@ -44,16 +45,29 @@ def fitting_rule(rules: tuple[tuple[str, str], ...]) -> Column:
     return F.array_max(F.array(*options))
 
 
+def common_segments(branches: DataFrame, parent: list[str], min_share: float, min_count: int) -> DataFrame:
+    """The segments under each ``parent`` that repeat, from ``branches`` with the number of URLs ``_n``.
+
+    A segment with a share of ``min_share`` is common. So is one with more URLs than
+    there could be others of its size, or with ``min_count`` times the average of its
+    parent: sections are few and repeat often, ids are many and repeat little.
+    """
+    sizes = branches.groupBy(*parent, "_segment").agg(F.sum("_n").alias("_n"))
+    parents = sizes.groupBy(*parent).agg(F.sum("_n").alias("_all"), F.avg("_n").alias("_average"))
+    enough = F.least(min_share * F.col("_all"), F.sqrt("_all"), min_count * F.col("_average"))
+    return sizes.join(parents, parent).filter((F.col("_n") >= min_count) & (F.col("_n") >= enough)).select(*parent, "_segment")
+
+
 def with_templates(urls: DataFrame, depth: int, min_share: float, min_count: int) -> DataFrame:
     """Add ``template``: the path with rare segments replaced by ``*``, at most ``depth`` segments long."""
     out = urls.withColumn("_segments", F.split(F.regexp_replace("path", "^/|/$", ""), "/")).withColumn("template", F.lit(""))
     for level in range(depth):
         out = out.withColumn("_segment", F.get("_segments", F.lit(level)))
         branches = out.filter("_segment is not null").groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("_n"))
-        parents = branches.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
-        common = branches.join(parents, ["host", "template"]).filter(
-            (F.col("_n") >= min_count) & (F.col("_n") >= min_share * F.col("_all"))).select(
-            "host", "template", "_segment", F.lit(True).alias("_common"))
+        everywhere = common_segments(branches, ["template"], min_share, min_count)
+        common = common_segments(branches, ["host", "template"], min_share, min_count).unionByName(
+            branches.join(everywhere, ["template", "_segment"], "left_semi").select("host", "template", "_segment")).distinct().withColumn(
+            "_common", F.lit(True))
         step = F.when(F.col("_segment").isNull(), "").when(F.col("_common"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
         out = out.join(common, ["host", "template", "_segment"], "left").withColumn(
             "template", F.concat("template", step)).drop("_segment", "_common").checkpoint()

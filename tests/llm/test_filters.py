@@ -120,6 +120,17 @@ def test_url_rules_and_templates(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_sections_of_small_and_huge_hosts_keep_their_verdict(spark):
+    urls = [f"http://s{i % 5}.com/{'de' if i % 3 else 'fr'}/{i}" for i in range(600)]
+    small = [f"http://t{i // 2}.net/{'de' if i % 2 else 'fr'}/{i}" for i in range(60)]
+    # A host with 40 sections of 50 URLs each and as many titles that occur once.
+    huge = [f"http://huge.net/section{i % 40}/{i}" for i in range(2000)] + [f"http://huge.net/title{i}" for i in range(2000)]
+    pages = spark.createDataFrame(list(enumerate(urls + small + huge)), "page_id bigint, url string")
+    got = {r.page_id: r for r in judge_urls(pages).collect()}
+    assert all(got[600 + i].verdict == ("block" if i % 2 else "allow") for i in range(60))
+    assert all(got[660 + i].template == (f"/section{i % 40}/*" if i < 2000 else "/*") for i in range(4000))
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "to", "mi", "ru", "sen"], "bb": ["sch", "ung", "ver", "ein", "ö"], "cc": ["eau", "tion", "é", "ou", "ment"]}
