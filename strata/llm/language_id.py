@@ -48,10 +48,12 @@ def language_samples(docs: DataFrame, max_bytes: int = DICTIONARY_BYTES * DICTIO
     """Up to ``max_bytes`` of letters per language, the most frequent language first.
 
     The sample is taken by a hash of the doc_id, at a rate that brings about twice
-    the wanted amount to the driver, from labelled documents of at most ``longest``
-    characters that are not held out.
+    the wanted amount to the driver, from labelled documents that are not held out.
+    Of a longer text, the ``longest`` characters in its middle count.
     """
-    known = docs.filter(F.col("lang").isNotNull() & ~held_out() & (F.length("text") <= longest))
+    start = F.greatest(F.floor((F.length("text") - longest) / 2), F.lit(0)).cast("int") + 1
+    known = docs.filter(F.col("lang").isNotNull() & ~held_out()).select(
+        "doc_id", "lang", F.substr("text", start, F.lit(longest)).alias("text"))
     totals = known.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).filter("n > 0").orderBy(F.desc("n"), "lang").collect()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     wanted = F.lit(False)

@@ -146,3 +146,14 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
     assert identify_languages(docs.withColumn("lang", F.lit(None).cast("string"))).filter("lang_pred != 'und'").count() == 0
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_languages_known_only_from_long_texts(spark):
+    rng = random.Random(8)
+    syllables = {"aa": ["ka", "to", "mi", "ru", "sen"], "bb": ["sch", "ung", "ver", "ein", "ö"]}
+    words = {"aa": 40, "bb": 12_000}
+    rows = [(i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(words[lang])), "s", lang)
+            for i in range(40) for lang in ["aa" if i % 2 else "bb"]]
+    assert all(len(text) > 50_000 for _, text, _, lang in rows if lang == "bb")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(documents(spark, rows)).collect()}
+    assert got == {i: lang for i, _, _, lang in rows}
