@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The characters that separate words, as a Java and Python character class.
@@ -25,6 +25,17 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores in front until ``table`` has no such column."""
+    taken = {c.lower() for c in table.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name = "_" + name
+        free.append(name)
+    return free
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``max_bytes`` of text each; a longer text is a slice of its own."""
     for batch in batches:
@@ -52,6 +63,26 @@ def string_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
+def lower_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts, A-Z as lower case, and where each text starts, with the end of the last."""
+    offsets = string_offsets(texts)
+    data = string_bytes(texts)[offsets[0]:offsets[-1]]
+    return np.where((data >= 65) & (data <= 90), data + 32, data), offsets - offsets[0]
+
+
+def word_edges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the first word of each text, with the number of all words.
+
+    ``inside`` tells which bytes belong to words. A word never reaches over the start of a text.
+    """
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[offsets] = True
+    padded = np.concatenate([[False], inside, [False]])
+    starts = np.flatnonzero(inside & (~padded[:-2] | edge[:-1]))
+    ends = np.flatnonzero(inside & (~padded[2:] | edge[1:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def key_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of whole runs of equal ``key`` from a partition sorted by it.
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import key_runs, run_edges, string_bytes, string_offsets, text_chunks, text_or_empty
+from strata.llm.batches import free_names, key_runs, lower_bytes, run_edges, text_chunks, text_or_empty, word_edges
 from strata.operators.graph import component_roots
 from strata.sources.store import ensure_checkpoint_dir
 
@@ -87,23 +87,13 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A-Z count as lower case. Words are separated by ASCII white space. A text
     with fewer than five words has one shingle, one without words has none.
     """
-    offsets = string_offsets(texts)
-    data = string_bytes(texts)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    data = np.where((data >= 65) & (data <= 90), data + 32, data)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    # A word starts at a letter after white space or at the start of a text, and ends likewise.
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate([[True], space])
-    starts = np.flatnonzero(~space & (before[:-1] | edge[:-1]))
-    ends = np.flatnonzero(~space & (np.concatenate([space[1:], [True]]) | edge[1:])) + 1
+    data, offsets = lower_bytes(texts)
+    starts, ends, first = word_edges((data != 32) & ((data < 9) | (data > 13)), offsets)
     words = word_hashes(data, starts, ends)
-    first = np.searchsorted(starts, offsets)
     counts = np.diff(first)
     # Shingle i covers words i to i + 4 of the same text.
     shingles = np.zeros(len(words), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(min(SHINGLE, len(words))):
         shingles[:len(words) - k] = mixed(shingles[:len(words) - k] * MULTIPLIER + words[k:])
     doc = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(words)) - first[:-1][doc]
@@ -319,15 +309,17 @@ def judged_texts(docs: DataFrame, trees: int = TREES, max_node: int = 2000, max_
     signed = texts.withColumn("text_key", text_key()).mapInArrow(
         _signatures, "doc_id bigint, text_key bigint, n_shingles bigint, set_key bigint, tokens binary").checkpoint()
     sets = signed.filter("set_key is not null").dropDuplicates(["set_key"]).select(
-        "set_key", "doc_id", "n_shingles", "tokens", _sketch("tokens").alias("sketch")).checkpoint()
+        "set_key", "doc_id", "text_key", "n_shingles", "tokens", _sketch("tokens").alias("sketch")).checkpoint()
     clusters = component_roots(candidate_links(sets, trees, max_node, max_depth))
     members = clusters.unionByName(clusters.select(F.col("label").alias("node"), "label").distinct())
-    members = members.join(sets.select(F.col("set_key").alias("node"), "doc_id", "n_shingles"), "node").checkpoint()
+    members = members.join(sets.select(F.col("set_key").alias("node"), "doc_id", "text_key", "n_shingles"), "node").checkpoint()
     totals = members.groupBy("label").agg(F.sum("n_shingles").alias("total"))
     members = members.join(totals, "label").select(
-        "label", F.col("node").alias("set_key"), "total", F.col("doc_id").alias("_id"))
+        "label", F.col("node").alias("set_key"), "total", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     tasks = block_pairs(members, "label", "total", max_shingles)
-    whole = texts.join(tasks, F.col("doc_id").eqNullSafe(F.col("_id"))).select("task", "set_key", "text")
+    # The key of the text keeps rows apart that share a doc_id.
+    whole = texts.join(tasks, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))).select(
+        "task", "set_key", "text")
     links = _by_task(whole).mapInArrow(_compare_sets, "src bigint, dst bigint")
     roots = component_roots(links)
     # The smallest doc_id of a component, over all documents with any of its sets.
@@ -348,9 +340,10 @@ def _sketch(tokens: str) -> Column:
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; each text under a repeated or null doc_id is judged by itself."""
+    own_id, own_text = free_names(docs, "own_id", "own_text")
     dropped = judged_texts(docs, **options).filter(~F.col("kept")).select(
-        F.col("doc_id").alias("__dropped"), F.col("text_key").alias("__text")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("__dropped")) & (text_key() == F.col("__text"))
+        F.col("doc_id").alias(own_id), F.col("text_key").alias(own_text)).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_text))
     return docs.join(dropped, same, "left_anti")
 
 

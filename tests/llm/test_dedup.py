@@ -84,6 +84,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == components(rows)
 
 
+def test_tasks_with_few_words(spark):
+    """Every text alone in its partition, from none to six words."""
+    rows = [(i, " ".join("abcdef"[:i])) for i in range(7)] + [(10 + i, " ".join("ABCDEF"[:i])) for i in range(7)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id bigint, text string")
+    assert docs.rdd.getNumPartitions() == len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()} == components(rows)
+
+
 def test_large_groups_are_split_without_losing_links(spark):
     rows = edited_copies(8, families=3, copies=60)
     split = near_duplicates(documents(spark, rows), max_node=16, max_depth=1, max_shingles=1500)
