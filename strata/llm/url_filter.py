@@ -18,6 +18,8 @@ Everything is grouping and joining of URLs by host and template.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,24 +60,37 @@ def common_segments(branches: DataFrame, parent: list[str], min_share: float, mi
     return sizes.join(parents, parent).filter((F.col("_n") >= min_count) & (F.col("_n") >= enough)).select(*parent, "_segment")
 
 
-def with_templates(urls: DataFrame, depth: int, min_share: float, min_count: int) -> DataFrame:
-    """Add ``template``: the path with rare segments replaced by ``*``, at most ``depth`` segments long."""
-    out = urls.withColumn("_segments", F.split(F.regexp_replace("path", "^/|/$", ""), "/")).withColumn("template", F.lit(""))
-    for level in range(depth):
-        out = out.withColumn("_segment", F.get("_segments", F.lit(level)))
-        branches = out.filter("_segment is not null").groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("_n"))
+def with_templates(urls: DataFrame, min_share: float, min_count: int) -> DataFrame:
+    """Add ``template``: the path with rare segments replaced by ``*``.
+
+    The tree grows level by level for as long as a branch has ``min_count`` URLs
+    with a further segment; below smaller ones no segment can be common, and one
+    ``*`` stands for the rest of the path.
+    """
+    rest = urls.withColumn("_segments", F.split(F.regexp_replace("path", "^/|/$", ""), "/")).withColumn("template", F.lit(""))
+    done, level = [], 0
+    while True:
+        rest = rest.withColumn("_segment", F.get("_segments", F.lit(level)))
+        branches = rest.groupBy("host", "template", "_segment").agg(F.count(F.lit(1)).alias("_n"))
         everywhere = common_segments(branches, ["template"], min_share, min_count)
         common = common_segments(branches, ["host", "template"], min_share, min_count).unionByName(
             branches.join(everywhere, ["template", "_segment"], "left_semi").select("host", "template", "_segment")).distinct().withColumn(
             "_common", F.lit(True))
-        step = F.when(F.col("_segment").isNull(), "").when(F.col("_common"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
-        out = out.join(common, ["host", "template", "_segment"], "left").withColumn(
+        step = F.when(F.col("_common"), F.concat(F.lit("/"), "_segment")).otherwise("/*")
+        placed = rest.join(common, ["host", "template", "_segment"], "left").withColumn(
             "template", F.concat("template", step)).drop("_segment", "_common").checkpoint()
-    return out.drop("_segments")
+        level += 1
+        done.append(placed.filter(F.size("_segments") <= level))
+        rest = placed.filter(F.size("_segments") > level)
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, done).drop("_segments")
+        crowded = rest.groupBy("template").count().filter(F.col("count") >= min_count).select("template")
+        done.append(rest.join(crowded, "template", "left_anti").withColumn("template", F.concat("template", F.lit("/*"))))
+        rest = rest.join(crowded, "template", "left_semi")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, min_purity: float = 0.7, prior: float = 10.0,
-               z: float = 2.0, depth: int = 3, min_share: float = 0.05, min_count: int = 5) -> DataFrame:
+               z: float = 2.0, min_share: float = 0.05, min_count: int = 5) -> DataFrame:
     """One row per row of ``pages``: page_id, host, path, rule, verdict, and the template and its smoothed share.
 
     ``prior``: how many URLs the share of the wider group counts for. ``z``:
@@ -90,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, min
     url = F.coalesce("url", F.lit(""))
     urls = pages.select("page_id", F.translate(F.regexp_extract(url, PARTS, 1), UPPER, LOWER).alias("host"),
                         F.regexp_extract(url, PARTS, 2).alias("path"))
-    placed = with_templates(urls.withColumn("_rule", fitting_rule(rules)), depth, min_share, min_count)
+    placed = with_templates(urls.withColumn("_rule", fitting_rule(rules)), min_share, min_count)
     branches = placed.groupBy("host", "template").agg(
         F.count("_rule").alias("_n"), F.count_if(F.col("_rule.verdict") == "block").alias("_blocked"))
     total = branches.agg(F.sum("_n"), F.sum("_blocked")).first()
