@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import SPACE, text_or_empty
+from strata.llm.batches import SPACE, free_names, text_or_empty
 from strata.sources.store import ensure_checkpoint_dir
 
 
@@ -179,16 +179,17 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of rows repeated under one doc_id, one."""
     marked = exact_duplicates(docs).checkpoint()
-    dropped = marked.filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    again = marked.filter("kept and group_size > 1").groupBy("doc_id", "text_sha256").count().filter("count > 1")
-    again = again.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    keyed = docs.withColumn("_text_sha", F.sha2(normalised(), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha"))
+    own_id, own_sha, text_sha = free_names(docs, "own_id", "own_sha", "text_sha")
+    named = [F.col("doc_id").alias(own_id), F.col("text_sha256").alias(own_sha)]
+    dropped = marked.filter(~F.col("kept")).select(*named)
+    again = marked.filter("kept and group_size > 1").groupBy("doc_id", "text_sha256").count().filter("count > 1").select(*named)
+    keyed = docs.withColumn(text_sha, F.sha2(normalised(), 256))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(text_sha) == F.col(own_sha))
     kept = keyed.join(dropped.distinct(), same, "left_anti")
     if again.isEmpty():
-        return kept.drop("_text_sha")
-    once = kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "_text_sha"])
-    return kept.join(again, same, "left_anti").unionByName(once).drop("_text_sha")
+        return kept.drop(text_sha)
+    once = kept.join(again, same, "left_semi").dropDuplicates(["doc_id", text_sha])
+    return kept.join(again, same, "left_anti").unionByName(once).drop(text_sha)
 
 
 def exact_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.batches import WORD, text_or_empty
+from strata.llm.batches import WORD, free_names, text_or_empty
 from strata.operators.ranking import global_order
 from strata.sources.store import ensure_checkpoint_dir
 
@@ -93,12 +93,13 @@ def take_mix(docs: DataFrame, seed: int = 0, **options) -> DataFrame:
     mix = mix_sources(docs, seed=seed, **options).filter("size > 0")
     whole = F.floor(F.col("target") / F.col("source_size"))
     again = F.when(F.col("taken") - whole * F.col("size") >= F.col("size") / 2, F.col("key"))
-    cuts = mix.groupBy(F.col("source").alias("__source")).agg(
-        F.max(whole).cast("int").alias("__whole"), F.max(again).alias("__cut")).checkpoint()
+    name, epochs, cut, copy = free_names(docs, "mix_source", "epochs", "cut", "copy")
+    cuts = mix.groupBy(F.col("source").alias(name)).agg(
+        F.max(whole).cast("int").alias(epochs), F.max(again).alias(cut)).checkpoint()
     words = F.regexp_count(text_or_empty(), F.lit(WORD)) > 0
-    copies = F.col("__whole") + F.when(_key(seed) <= F.col("__cut"), 1).otherwise(0)
-    return docs.filter(words).join(cuts, F.col("source").eqNullSafe(F.col("__source"))).withColumn(
-        "__copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[docs[c] for c in docs.columns])
+    copies = F.col(epochs) + F.when(_key(seed) <= F.col(cut), 1).otherwise(0)
+    return docs.filter(words).join(cuts, F.col("source").eqNullSafe(F.col(name))).withColumn(
+        copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(name, epochs, cut, copy)
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
