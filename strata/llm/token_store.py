@@ -25,7 +25,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +82,11 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     Valid for tokenizers that drop white space and never join across it, which
-    gives the same ids as encoding the whole text. ``max_words`` bounds the
-    memory; the words are forgotten when it is reached.
+    gives the same ids as encoding the whole text. About ``max_words`` words and
+    parts of words are remembered; all are forgotten when there are more.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = _tokenizer(path)
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
@@ -110,26 +109,27 @@ class WordEncoder:
         The tokenizer lowers letters and separates them from punctuation, so a word
         that differs from another by capitals or a final comma costs nothing more.
         """
-        parts = []
+        cores, tails = [], []
         for word in words:
             core = word.rstrip(MARKS)
             if not core[-1:].isalnum():
                 core = word
-            parts.append((core.lower() if core.isalnum() else core, word[len(core):]))
-        pieces = {piece: self.known.get(piece) for piece in chain.from_iterable(parts)}
+            tails.append(word[len(core):])
+            cores.append(core.lower() if core.isalnum() else core)
+        known = self.known
         # Plain lower-case letters need no normalising or splitting, only the merges.
         merge = self.tokenizer.model.tokenize
         rest = []
-        for piece, ids in pieces.items():
-            if ids is None and piece.isalpha():
-                pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in merge(piece.decode())])
-            elif ids is None:
+        for piece in set(cores).union(tails).difference(known):
+            if piece.isalpha():
+                known[piece] = b"".join([token.id.to_bytes(4, "little") for token in merge(piece.decode())])
+            else:
                 rest.append(piece)
         for i in range(0, len(rest), 8192):
             part = rest[i:i + 8192]
             for piece, got in zip(part, self.tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False), strict=True):
-                pieces[piece] = np.array(got.ids, "<u4").tobytes()
-        return [pieces[core] + pieces[tail] for core, tail in parts]
+                known[piece] = np.array(got.ids, "<u4").tobytes()
+        return [known[core] + known[tail] for core, tail in zip(cores, tails, strict=True)]
 
 
 @lru_cache(maxsize=1)
