@@ -6,16 +6,21 @@ versions, so no silver table is recomputed for each mart that uses it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import RunClock
 from strata.plans import gold as G
 from strata.plans import silver as S
-from strata.plans.bronze import bronze
+from strata.plans.bronze import ingest
+from strata.sources.raw import read_raw
 from strata.sources.schemas import ENTITIES
 from strata.sources.store import TableStore, publish_view
 
+DailyBuild = Callable[[DataFrame, RunClock], DataFrame]
+
 SILVER_TABLES = (
     "silver_customers", "silver_orders", "silver_products", "silver_stores",
     "silver_payments", "silver_inventory", "silver_order_items", "silver_customer_events",
@@ -30,12 +35,24 @@ GOLD_TABLES = (
 def build_layers(
     spark: SparkSession, data_dir: str, clock: RunClock = RunClock(), store: TableStore | None = None
 ) -> dict[str, DataFrame]:
-    """Publish bronze views and write every silver and gold table; return all of them by name."""
-    store = store or TableStore.for_session(spark)
+    """Publish bronze views and write every silver and gold table from a folder of raw tables; return all of them by name."""
+    sources = {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
+    return build_tables(sources, store or TableStore.for_session(spark), clock)
+
+
+def build_tables(
+    sources: dict[str, DataFrame], store: TableStore, clock: RunClock = RunClock(), daily_events: DailyBuild = G.gold_daily_customer_events
+) -> dict[str, DataFrame]:
+    """Publish bronze views and write every silver and gold table; return all of them by name.
+
+    ``sources``: raw tables by entity. ``daily_events`` builds the daily activity
+    from silver events, which are stored by ``event_date``.
+    """
     out: dict[str, DataFrame] = {}
-    for entity in ENTITIES:
-        out[f"raw_{entity}"] = bronze(spark, data_dir, entity, clock).drop("loaded_at")
-        out[f"bronze_{entity}"] = publish_view(bronze(spark, data_dir, entity, clock), f"bronze_{entity}")
+    for entity, raw in sources.items():
+        out[f"raw_{entity}"] = raw
+        out[f"bronze_{entity}"] = publish_view(ingest(raw, entity, clock), f"bronze_{entity}")
+
     def b(entity: str) -> DataFrame:
         return out[f"bronze_{entity}"]
 
@@ -50,7 +67,9 @@ def build_layers(
     put("silver_inventory", S.silver_inventory(b("inventory"), out["silver_products"], out["silver_stores"], clock), "silver")
     put("silver_order_items", S.silver_order_items(b("order_items"), out["silver_products"], out["silver_orders"], clock), "silver")
     S.warn_of_null_sessions(b("customer_events"))
-    put("silver_customer_events", S.silver_customer_events(b("customer_events"), out["silver_customers"], clock), "silver")
+    events = S.silver_customer_events(b("customer_events"), out["silver_customers"], clock)
+    events = events.withColumn("event_date", F.to_date("event_timestamp")).hint("rebalance", F.col("event_date"))
+    put("silver_customer_events", events, "silver", ["event_date"])
 
     put("gold_daily_revenue", G.gold_daily_revenue(out["silver_orders"], clock), "gold")
     put("gold_customer_metrics", G.gold_customer_metrics(out["silver_customers"], out["silver_orders"], clock), "gold")
@@ -62,7 +81,7 @@ def build_layers(
     put("gold_payment_monthly_trends", G.gold_payment_monthly_trends(out["silver_payments"]), "gold")
     put("gold_customer_funnel", G.gold_customer_funnel(out["silver_customer_events"], clock), "gold")
     put("gold_inventory_alerts", G.gold_inventory_alerts(out["silver_inventory"], clock), "gold")
-    put("gold_daily_customer_events", G.gold_daily_customer_events(out["silver_customer_events"], clock), "gold")
+    put("gold_daily_customer_events", daily_events(out["silver_customer_events"], clock), "gold")
     return out
 
 

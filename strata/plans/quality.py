@@ -99,6 +99,14 @@ def all_checks() -> list[Check]:
     return checks
 
 
+def select_checks(layer: str | None = None, table: str | None = None, kind: str | None = None) -> list[Check]:
+    """The checks of one layer, table or kind (``not_null``, ``unique``, ...), or of any combination; all by default."""
+    found = [c for c in all_checks() if layer in (None, c.layer) and table in (None, c.table) and kind in (None, c.kind)]
+    if not found:
+        raise ValueError(f"no check matches layer={layer}, table={table}, kind={kind}")
+    return found
+
+
 def raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {f"raw_{e}": read_raw(spark, data_dir, e) for e in ENTITY_KEYS}
 
@@ -114,10 +122,13 @@ def quality_report_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_session(spark).replace(report, "quality", "quality_report_sources")
 
 
-def quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every layer, then run all 109 checks and write the report."""
+def quality_report_job(
+    spark: SparkSession, data_dir: str, layer: str | None = None, table: str | None = None, kind: str | None = None
+) -> DataFrame:
+    """Rebuild every layer, then run all 109 checks, or those of one layer, table or kind, and write the report."""
+    checks = select_checks(layer, table, kind)
     tables = build_layers(spark, data_dir)
-    report = conform(run_checks(tables, all_checks()), "layer string, " + QUALITY_REPORT_SOURCES)
+    report = conform(run_checks(tables, checks), "layer string, " + QUALITY_REPORT_SOURCES)
     return TableStore.for_session(spark).replace(report, "quality", "quality_report")
 
 
