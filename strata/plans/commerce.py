@@ -19,6 +19,7 @@ from strata.operators.ranking import global_order
 from strata.operators.sessions import with_neighbours
 from strata.plans.silver import category_group, is_successful, silver_customers, valid_order
 from strata.sources.raw import read_raw
+from strata.sources.store import ensure_checkpoint_dir
 
 
 def month_start(d: Column) -> Column:
@@ -75,10 +76,12 @@ def customer_rfm_segments(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF) ->
     A score counts the customers with a strictly worse value. Customers are
     counted per value first and only the distinct values are put in order, so
     it does not matter how many customers share one, such as a single order.
+    The totals are stored once for the three scores and the result.
     """
+    ensure_checkpoint_dir(orders.sparkSession)
     stats = customer_order_stats(orders, as_of).select(
         "customer_id", F.col("days_since_last_order").alias("recency_days"),
-        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"))
+        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary")).checkpoint()
     scored = stats
     for column, order in (("recency_days", F.desc), ("frequency", F.asc), ("monetary", F.asc)):
         scored = scored.join(splittable(worse_values(stats, column, order(column))), column)

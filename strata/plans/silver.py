@@ -340,15 +340,14 @@ def session_chunk(ts: Column) -> Column:
 def sequence_in_session(events: DataFrame, out: str = "event_sequence_in_session") -> DataFrame:
     """1-based position by event time (nulls last), then event id, within each session id.
 
-    Copies of an event follow each other in the order they were loaded; the
-    remaining columns decide between copies of one load, so reruns agree.
+    Copies of an event follow each other in the order they were loaded. Copies of
+    one load are equal; only without a load time do the other columns decide.
 
     All rows without a session form one group; hot sessions are numbered in
     hourly chunks so no single task receives a whole session.
     """
     order = [F.col("event_timestamp").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
-    order += [F.col("created_at").asc_nulls_last()] if "created_at" in events.columns else []
-    order.append(F.xxhash64(*events.columns))
+    order.append(F.col("created_at").asc_nulls_last() if "created_at" in events.columns else F.xxhash64(*events.columns))
     return sequence_within(events, ["session_id"], order, out, chunk=session_chunk(F.col("event_timestamp")))
 
 
