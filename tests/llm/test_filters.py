@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.llm.language_id import identify_languages
 from strata.llm.quality_rules import MEASURES, judge_quality, keep_quality
 from strata.llm.source_mix import mix_sources, take_mix
-from strata.llm.url_filter import judge_urls
+from strata.llm.url_filter import RULES, judge_urls
 from tests.llm.rows import documents
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -131,6 +131,45 @@ def test_sections_of_small_and_huge_hosts_keep_their_verdict(spark):
     assert all(got[660 + i].template == (f"/section{i % 40}/*" if i < 2000 else "/*") for i in range(4000))
 
 
+def test_sections_deep_in_a_path_have_verdicts_of_their_own(spark):
+    rules = (("com/a/b/c/d/casino/", "block"), ("com/a/b/c/d/", "allow"))
+    urls = [f"http://s{i % 5}.com/a/b/c/d/{'casino' if i % 2 else 'news'}/{i}/x" for i in range(400)]
+    urls += [f"http://t{i % 3}.net/a/b/c/d/{'casino' if i % 2 else 'news'}/{i}/x" for i in range(60)] + ["http://u.net/" + "z/" * 300]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r.page_id: r for r in judge_urls(pages, rules).collect()}
+    assert len(got) == len(urls)
+    assert all(got[400 + i].verdict == ("block" if i % 2 else "allow") for i in range(60))
+    assert got[401].template.startswith("/a/b/c/d/casino/")
+
+
+def test_rules_match_a_search_of_all_rules(spark):
+    rng = random.Random(4)
+
+    def url():
+        scheme = rng.choice(["http://", "HTTPS://", "", "://", "x://y://"])
+        host = ".".join(rng.choices(["www", "example", "Example", "org", "com", "xorg"], k=rng.randrange(4)))
+        return scheme + host + rng.choice(["", "/", "?", "#"]) + "/".join(rng.choices(["de", "fr", "es", "en", "1", "12", "?q", "DE"], k=rng.randrange(4))) + rng.choice(["", "/"])
+
+    def parts(text):
+        if text is None or "://" not in text:
+            return "", ""
+        rest = text.split("://", 1)[1]
+        host = re.split("[/?#]", rest)[0]
+        return host.lower(), re.split("[?#]", rest[len(host):])[0]
+
+    urls = [url() for _ in range(1500)] + [None]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")).collect()}
+    for i, text in enumerate(urls):
+        host, path = parts(text)
+        fits = []
+        for rule, verdict in RULES:
+            wanted, start = rule.split("/", 1)
+            if ("." + host).endswith("." + wanted) and path.startswith("/" + start):
+                fits.append((len(rule), rule, verdict))
+        assert (got[i].host, got[i].path, got[i].rule) == (host, path, max(fits)[1] if fits else None), text
+        assert not fits or got[i].verdict == max(fits)[2]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     syllables = {"aa": ["ka", "to", "mi", "ru", "sen"], "bb": ["sch", "ung", "ver", "ein", "ö"], "cc": ["eau", "tion", "é", "ou", "ment"]}
