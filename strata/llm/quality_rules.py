@@ -221,10 +221,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     ensure_checkpoint_dir(docs.sparkSession)
-    # Only labelled documents teach anything, so only they are measured twice.
-    examples = docs.select("doc_id", "text").join(labels.filter("quality is not null").select("doc_id"), "doc_id", "left_semi")
-    rules = rules_from_labels(measured(examples).select("row.doc_id", "*").drop("row"), labels)
-    return measured(docs).filter(verdict(rules)).select("row.*")
+    # Stored with their counts, so no text is measured twice.
+    counted = measured(docs).checkpoint()
+    rules = rules_from_labels(counted.select("row.doc_id", "*").drop("row"), labels)
+    return counted.filter(verdict(rules)).select("row.*")
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
