@@ -1,4 +1,4 @@
-"""Streaming jobs over the clickstream and the order and payment feeds.
+"""Streaming jobs over the clickstream and the order feed.
 
 Each ``start_*`` function attaches a ``foreachBatch`` handler to a streaming
 DataFrame and starts the query with the given checkpoint location.
@@ -22,15 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.config import RunClock
-from strata.functions.numeric import conform, pct_r2
+from strata.functions.numeric import conform
 from strata.operators.sessions import gap_sessions
 from strata.plans.gold import GOLD_DAILY_CUSTOMER_EVENTS, gold_daily_customer_events
-from strata.plans.silver import (
-    SILVER_CUSTOMER_EVENTS, is_successful, is_suspicious, silver_customer_events, valid_order,
-)
+from strata.plans.silver import SILVER_CUSTOMER_EVENTS, silver_customer_events, valid_order
 from strata.sources.schemas import schema_of
 from strata.sources.store import ensure_checkpoint_dir
-from strata.streaming.bucketed import BucketedTable, apply_changes, latest_changes, replace_groups_in, rows_of_groups
+from strata.streaming.bucketed import (
+    DEFAULT_BUCKETS, BucketedTable, apply_changes, latest_changes, replace_groups_in, rows_of_groups,
+)
 from strata.streaming.state import StreamTables
 
 LATENESS_DAYS = 7
@@ -41,10 +41,15 @@ def _clock_now() -> RunClock:
     return RunClock(now.date(), now)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None, mode: str = "update") -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
     ensure_checkpoint_dir(stream.sparkSession)
-    writer = (stream.writeStream.queryName(name).outputMode(mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(handler))
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        # Handlers read a batch several times; stored, it updates the state store only once.
+        handler(batch.checkpoint(), batch_id)
+
+    writer = (stream.writeStream.queryName(name).outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(handle_once))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -53,13 +58,17 @@ def _schema(ddl_or_struct) -> StructType:
 
 
 class StreamJobTables:
-    """Bucketed state and output tables of one streaming job under one folder."""
+    """Bucketed state and output tables of one streaming job under one folder.
+
+    ``buckets`` should grow with the data that the job will keep, to about
+    one per 256 MB, and must stay the same for the life of the tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def table(self, name: str, group_cols: list[str], schema) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/{name}", group_cols, _schema(schema))
+        return BucketedTable(self.spark, f"{self.root}/{name}", group_cols, _schema(schema), self.buckets)
 
     def side(self) -> StreamTables:
         from strata.sources.store import TableStore
@@ -240,70 +249,6 @@ def order_revenue_result(tables: StreamJobTables) -> DataFrame:
     return conform(tables.table("output", ["order_date"], ORDER_REVENUE).read(), ORDER_REVENUE)
 
 
-# ---------------------------------------------------------------- payment monitor
-
-PAYMENT_HOURS = ("window_start timestamp_ntz, transactions bigint, failed bigint, suspicious bigint, "
-                 "volume decimal(28,2), failure_rate_pct decimal(38,2)")
-
-
-def hourly_payment_health(payments: DataFrame) -> DataFrame:
-    status = F.col("payment_status")
-    out = payments.groupBy(hour_start(F.col("processed_at")).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.count(F.when(~is_successful(status), F.lit(1))).alias("failed"),
-        F.count(F.when(is_suspicious(F.col("transaction_amount"), F.col("processing_fee"), status, F.col("gateway")), F.lit(1))).alias("suspicious"),
-        F.sum("transaction_amount").alias("volume"),
-    ).withColumn("failure_rate_pct", pct_r2(F.col("failed"), F.col("transactions")))
-    return conform(out, PAYMENT_HOURS)
-
-
-def start_payment_monitor(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Hourly payment health, emitting each hour once a later hour has arrived.
-
-    The feed arrives in processing-time order, so an hour is final as soon as
-    a payment of a later hour is seen. Payment ids are deduplicated by the
-    state store; only the rows of the newest, still open hour are carried
-    from one micro-batch to the next (in a table per batch, so a re-run
-    starts from the same open rows).
-    """
-    side = tables.side()
-    fresh = stream.filter(F.col("processed_at").isNotNull()).dropDuplicates(["payment_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = side.read(f"open_{batch_id - 1}")
-        rows = batch if previous is None else previous.unionByName(batch).dropDuplicates(["payment_id"])
-        rows = rows.checkpoint(eager=True)
-        newest = rows.agg(F.max(hour_start(F.col("processed_at")))).first()[0]
-        if newest is None:
-            side.write(rows, f"open_{batch_id}")
-            return
-        hour = hour_start(F.col("processed_at"))
-        side.write(hourly_payment_health(rows.filter(hour < F.lit(newest))), f"emitted_{batch_id}")
-        side.write(rows.filter(hour >= F.lit(newest)), f"open_{batch_id}")
-
-    return _start(fresh, handle, checkpoint, "stream_payment_monitor", trigger, mode="append")
-
-
-def close_payment_monitor(tables: StreamJobTables) -> DataFrame:
-    """All emitted hours, plus the hours still open: at the end of the input nothing can change."""
-    side = tables.side()
-    last_batch = -1
-    while side.read(f"open_{last_batch + 1}") is not None:
-        last_batch += 1
-    parts = [side.read(f"emitted_{b}") for b in range(last_batch + 1)]
-    still_open = side.read(f"open_{last_batch}")
-    if still_open is not None:
-        parts.append(hourly_payment_health(still_open))
-    parts = [p for p in parts if p is not None]
-    if not parts:
-        return tables.spark.createDataFrame([], PAYMENT_HOURS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return conform(out, PAYMENT_HOURS)
-
-
 # ---------------------------------------------------------------- gap sessions
 
 SESSION_WINDOWS = ("customer_id bigint, session_number int, start_time timestamp_ntz, end_time timestamp_ntz, "

@@ -1,8 +1,8 @@
 """Small side tables of a streaming job, written as versions in a table store.
 
-Side outputs (events past the lateness horizon) and the open hour of the
-payment monitor are small and written once per micro-batch under a name
-that includes the batch id, so re-running a batch rewrites the same table.
+Side outputs (events past the lateness horizon) are small and written once
+per micro-batch under a name that includes the batch id, so re-running a batch
+rewrites the same table.
 """
 
 from __future__ import annotations
