@@ -69,49 +69,6 @@ class BucketedTable:
             f"{self.path}/_log")
 
 
-def latest_changes(stream: DataFrame, key: str, newest: str, groupings: dict[str, list[str]]) -> DataFrame:
-    """Streaming aggregation keeping the newest row per ``key`` in the state store.
-
-    In update mode each micro-batch emits only keys seen in it, with the
-    newest row so far (``_row``) and, for each named grouping, every group
-    the key has belonged to (``_groups_<name>``), so a row that moved between
-    groups touches both.
-    """
-    cols = stream.columns
-    return stream.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(newest)).alias("_row"),
-        *[F.collect_set(F.struct(*[F.col(c) for c in group_cols])).alias(f"_groups_{name}")
-          for name, group_cols in groupings.items()],
-    )
-
-
-def apply_changes(state: BucketedTable, changes: DataFrame, key: str, grouping: str) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Merge a micro-batch of ``latest_changes`` into ``state`` (bucketed by ``grouping``).
-
-    Returns (rows of the touched groups after the merge, touched group keys,
-    touched buckets). Only the touched buckets are read and rewritten.
-    """
-    changed = changes.select("_row.*")
-    groups = changes.select(F.explode(f"_groups_{grouping}").alias("_g")).select("_g.*").unionByName(
-        changed.select(*state.group_cols)).distinct()
-    groups = groups.checkpoint(eager=True)
-    buckets = state.touched_buckets(groups)
-    previous = state.read(buckets)
-    kept = previous.join(changed.select(key), key, "left_anti")
-    merged = kept.unionByName(changed.select(*state.schema.fieldNames()))
-    state.replace(merged, buckets)
-    return rows_of_groups(state, groups, buckets), groups, buckets
-
-
-def rows_of_groups(table: BucketedTable, groups: DataFrame, buckets: list[int] | None = None) -> DataFrame:
-    """Rows of ``table`` whose group is in ``groups`` (reading only their buckets)."""
-    buckets = table.touched_buckets(groups) if buckets is None else buckets
-    current = table.read(buckets)
-    renamed = groups.select(*[F.col(c).alias(f"_gk_{c}") for c in table.group_cols])
-    cond = [F.col(c).eqNullSafe(F.col(f"_gk_{c}")) for c in table.group_cols]
-    return current.join(renamed, cond, "left_semi")
-
-
 def replace_groups_in(output: BucketedTable, fresh: DataFrame, groups: DataFrame, buckets: list[int]) -> None:
     """Replace the rows of ``groups`` in ``output`` by ``fresh``, touching only their buckets."""
     old = output.read(buckets)

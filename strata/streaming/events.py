@@ -3,18 +3,17 @@
 Each ``start_*`` function attaches a ``foreachBatch`` handler to a streaming
 DataFrame and starts the query with the given checkpoint location.
 
-Keys are deduplicated by Structured Streaming itself: a streaming
-aggregation keeps the newest row per key in the state store and, in update
-mode, hands each micro-batch only the keys it changed, with every group
-they have belonged to. The handler then rewrites only the hash buckets of
-the groups touched (see :mod:`strata.streaming.bucketed`). A re-run of a
-micro-batch after a failure reapplies the same changes to the same buckets,
-so the tables end up the same.
+The newest copy of each event or order is kept in files, not in the memory of
+executors (see :mod:`strata.streaming.batched`): a micro-batch stores only rows
+that are new or newer than the stored copy, and recomputes only the groups that
+they belong to or have left. A micro-batch that is run again after a failure
+starts from the same earlier state, so the tables end up the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,8 @@ from strata.plans.gold import GOLD_DAILY_CUSTOMER_EVENTS, gold_daily_customer_ev
 from strata.plans.silver import SILVER_CUSTOMER_EVENTS, silver_customer_events, valid_order
 from strata.sources.schemas import schema_of
 from strata.sources.store import ensure_checkpoint_dir
-from strata.streaming.bucketed import (
-    DEFAULT_BUCKETS, BucketedTable, apply_changes, latest_changes, replace_groups_in, rows_of_groups,
-)
+from strata.streaming.batched import BatchedTable, LatestRows, among, stored
+from strata.streaming.bucketed import DEFAULT_BUCKETS, BucketedTable, replace_groups_in
 from strata.streaming.state import StreamTables
 
 LATENESS_DAYS = 7
@@ -43,13 +41,7 @@ def _clock_now() -> RunClock:
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str, trigger: dict | None) -> StreamingQuery:
     ensure_checkpoint_dir(stream.sparkSession)
-
-    def handle_once(batch: DataFrame, batch_id: int) -> None:
-        # Handlers read a batch several times; stored, it updates the state store only once.
-        handler(batch.checkpoint(), batch_id)
-
-    writer = (stream.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle_once))
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -58,10 +50,10 @@ def _schema(ddl_or_struct) -> StructType:
 
 
 class StreamJobTables:
-    """Bucketed state and output tables of one streaming job under one folder.
+    """State and output tables of one streaming job under one folder.
 
-    ``buckets`` should grow with the data that the job will keep, to about
-    one per 256 MB, and must stay the same for the life of the tables.
+    ``buckets`` is for outputs with few rows per period, which are replaced in
+    place; it must stay the same for the life of the tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
@@ -70,6 +62,12 @@ class StreamJobTables:
     def table(self, name: str, group_cols: list[str], schema) -> BucketedTable:
         return BucketedTable(self.spark, f"{self.root}/{name}", group_cols, _schema(schema), self.buckets)
 
+    def batched(self, name: str, keys: list[str], schema) -> BatchedTable:
+        return BatchedTable(self.spark, f"{self.root}/{name}", keys, _schema(schema))
+
+    def latest(self, name: str, key: str, newest: str, groups: list[str], schema) -> LatestRows:
+        return LatestRows(self.spark, f"{self.root}/{name}", key, newest, groups, _schema(schema))
+
     def side(self) -> StreamTables:
         from strata.sources.store import TableStore
 
@@ -100,20 +98,19 @@ def start_customer_events(stream: DataFrame, customers: DataFrame, checkpoint: s
 
     ``customers`` is silver_customers, read as a static table.
     """
-    state = tables.table("events_by_session", ["session_id"], _events())
-    output = tables.table("output", ["session_id"], SILVER_CUSTOMER_EVENTS)
-    changes = latest_changes(stream, "event_id", "created_at", {"session": ["session_id"]})
+    events = tables.latest("events", "event_id", "created_at", ["session_id"], _events())
+    output = tables.batched("output", ["session_id"], SILVER_CUSTOMER_EVENTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, sessions, buckets = apply_changes(state, batch, "event_id", "session")
-        fresh = silver_customer_events(rows, customers, _clock_now())
-        replace_groups_in(output, fresh, sessions, buckets)
+        fresh = events.add(batch, batch_id)
+        rows, known = events.of_groups(fresh, events.changed(fresh, "session_id"), batch_id)
+        output.write(batch_id, silver_customer_events(rows, customers, _clock_now()), lambda _: known)
 
-    return _start(changes, handle, checkpoint, "stream_customer_events", trigger)
+    return _start(stream, handle, checkpoint, "stream_customer_events", trigger)
 
 
 def customer_events_result(tables: StreamJobTables) -> DataFrame:
-    return conform(tables.table("output", ["session_id"], SILVER_CUSTOMER_EVENTS).read(), SILVER_CUSTOMER_EVENTS)
+    return conform(tables.batched("output", ["session_id"], SILVER_CUSTOMER_EVENTS).read(), SILVER_CUSTOMER_EVENTS)
 
 
 # ---------------------------------------------------------------- daily activity
@@ -131,44 +128,35 @@ def too_late(events: DataFrame, days: int = LATENESS_DAYS) -> DataFrame:
 
 
 def start_daily_activity(stream: DataFrame, customers: DataFrame, checkpoint: str, tables: StreamJobTables,
-                         days: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
-    """Daily customer activity over events at most ``days`` late; later events go to a side table.
+                         lateness: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
+    """Daily customer activity over events at most ``lateness`` days late; later events go to a side table.
 
-    Two bucketed copies of the deduplicated events are kept: by session (to
-    number events within their whole session) and by customer-day (to
-    rebuild a day's row). A batch recomputes the customer-days it touches,
-    plus the days of every session it renumbers.
+    A batch recomputes the customer-days that it changes, plus the days of
+    every session that it renumbers.
     """
     dated = stream.withColumn("event_date", F.to_date("event_timestamp"))
-    schema = _events_with({"event_date": "date"})
-    by_session = tables.table("events_by_session", ["session_id"], schema)
-    by_day = tables.table("events_by_day", ["customer_id", "event_date"], schema)
-    output = tables.table("output", ["customer_id", "event_date"], GOLD_DAILY_CUSTOMER_EVENTS)
+    day = ["customer_id", "event_date"]
+    events = tables.latest("events", "event_id", "created_at", ["session_id", *day], _events_with({"event_date": "date"}))
+    output = tables.batched("output", day, GOLD_DAILY_CUSTOMER_EVENTS)
     side = tables.side()
-    changes = latest_changes(dated, "event_id", "created_at",
-                             {"session": ["session_id"], "day": ["customer_id", "event_date"]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        late = too_late(batch.select("_row.*")).withColumn("batch_id", F.lit(batch_id))
-        side.write(late, f"late_{batch_id}")
-        session_rows, _, _ = apply_changes(by_session, batch, "event_id", "session")
-        _, day_groups, _ = apply_changes(by_day, batch, "event_id", "day")
-        days_touched = day_groups.unionByName(session_rows.select("customer_id", "event_date")).distinct()
-        day_rows = rows_of_groups(by_day, days_touched)
-        sessions_needed = day_rows.select("session_id").distinct()
-        numbered = silver_customer_events(counted(rows_of_groups(by_session, sessions_needed), days), customers, _clock_now())
-        numbered = numbered.withColumn("event_date", F.to_date("event_timestamp"))
-        keys = days_touched.select(F.col("customer_id").alias("_c"), F.col("event_date").alias("_d"))
-        in_days = numbered.join(keys, F.col("customer_id").eqNullSafe(F.col("_c")) & (F.col("event_date") == F.col("_d")),
-                                "left_semi").drop("event_date")
-        fresh = gold_daily_customer_events(in_days, _clock_now())
-        replace_groups_in(output, fresh, days_touched, output.touched_buckets(days_touched))
-
-    return _start(changes, handle, checkpoint, "stream_daily_activity", trigger)
+        fresh = events.add(batch, batch_id)
+        side.write(too_late(fresh).select(*events.columns, F.lit(batch_id).alias("batch_id")), f"late_{batch_id}")
+        renumbered, _ = events.of_groups(fresh, events.changed(fresh, "session_id"), batch_id)
+        days = events.changed(fresh, *day).unionByName(renumbered.select(*day)).distinct()
+        days = stored(days, f"{tables.root}/days/{uuid.uuid4().hex}")
+        in_days, known = events.of_groups(fresh, days, batch_id)
+        rows, _ = events.of_groups(fresh, in_days.select("session_id").distinct(), batch_id)
+        numbered = silver_customer_events(counted(rows, lateness), customers, _clock_now())
+        numbered = among(numbered.withColumn("event_date", F.to_date("event_timestamp")), days).drop("event_date")
+        output.write(batch_id, gold_daily_customer_events(numbered, _clock_now()), lambda _: known)
+
+    return _start(dated, handle, checkpoint, "stream_daily_activity", trigger)
 
 
 def daily_activity_result(tables: StreamJobTables) -> DataFrame:
-    table = tables.table("output", ["customer_id", "event_date"], GOLD_DAILY_CUSTOMER_EVENTS)
+    table = tables.batched("output", ["customer_id", "event_date"], GOLD_DAILY_CUSTOMER_EVENTS)
     return conform(table.read(), GOLD_DAILY_CUSTOMER_EVENTS)
 
 
@@ -196,21 +184,21 @@ def start_event_counts_hourly(stream: DataFrame, checkpoint: str, tables: Stream
                               days: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
     """Hourly counts over events at most ``days`` late, deduplicated by event id; later rows go aside."""
     hourly = stream.withColumn("window_start", hour_start(F.col("event_timestamp")))
-    state = tables.table("events_by_hour", ["window_start"], _events_with({"window_start": "timestamp_ntz"}))
+    events = tables.latest("events", "event_id", "created_at", ["window_start"], _events_with({"window_start": "timestamp_ntz"}))
     output = tables.table("output", ["window_start"], HOURLY_EVENTS)
     side = tables.side()
-    changes = latest_changes(hourly, "event_id", "created_at", {"hour": ["window_start"]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("_row.*")
+        fresh = events.add(batch, batch_id)
         lag = F.timestamp_diff("MICROSECOND", F.col("event_timestamp"), F.col("created_at"))
-        late = rows.filter(F.col("event_timestamp").isNotNull() & (lag >= days * 86400 * 1_000_000))
-        side.write(late.withColumn("batch_id", F.lit(batch_id)), f"late_{batch_id}")
-        hour_rows, hours, buckets = apply_changes(state, batch, "event_id", "hour")
-        fresh = hourly_counts(within_lateness(hour_rows.drop("window_start"), days))
-        replace_groups_in(output, fresh, hours.filter(F.col("window_start").isNotNull()), buckets)
+        late = fresh.filter(F.col("event_timestamp").isNotNull() & (lag >= days * 86400 * 1_000_000))
+        side.write(late.select(*events.columns, F.lit(batch_id).alias("batch_id")), f"late_{batch_id}")
+        hours = events.changed(fresh, "window_start")
+        rows, _ = events.of_groups(fresh, hours, batch_id)
+        counts = hourly_counts(within_lateness(rows.drop("window_start"), days))
+        replace_groups_in(output, counts, hours, output.touched_buckets(hours))
 
-    return _start(changes, handle, checkpoint, "stream_event_counts_hourly", trigger)
+    return _start(hourly, handle, checkpoint, "stream_event_counts_hourly", trigger)
 
 
 def event_counts_hourly_result(tables: StreamJobTables) -> DataFrame:
@@ -234,15 +222,16 @@ def start_order_revenue_by_day(stream: DataFrame, checkpoint: str, tables: Strea
                                trigger: dict | None = None) -> StreamingQuery:
     """Daily revenue of valid orders, each order id counted once across micro-batches."""
     good = stream.filter(valid_order(stream)).select("order_id", "customer_id", "order_date", "amount")
-    state = tables.table("orders_by_day", ["order_date"], ORDER_ROWS)
+    orders = tables.latest("orders", "order_id", "order_id", ["order_date"], ORDER_ROWS)
     output = tables.table("output", ["order_date"], ORDER_REVENUE)
-    changes = latest_changes(good, "order_id", "order_id", {"day": ["order_date"]})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, dates, buckets = apply_changes(state, batch, "order_id", "day")
-        replace_groups_in(output, daily_order_revenue(rows), dates, buckets)
+        fresh = orders.add(batch, batch_id)
+        dates = orders.changed(fresh, "order_date")
+        rows, _ = orders.of_groups(fresh, dates, batch_id)
+        replace_groups_in(output, daily_order_revenue(rows), dates, output.touched_buckets(dates))
 
-    return _start(changes, handle, checkpoint, "stream_order_revenue_by_day", trigger)
+    return _start(good, handle, checkpoint, "stream_order_revenue_by_day", trigger)
 
 
 def order_revenue_result(tables: StreamJobTables) -> DataFrame:
@@ -267,16 +256,16 @@ def sessions_of(events: DataFrame, gap_seconds: int) -> DataFrame:
 def start_session_windows(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
                           gap_seconds: int = 1800, trigger: dict | None = None) -> StreamingQuery:
     """Gap sessions per customer, resessionizing every customer a batch touches (late rows included)."""
-    state = tables.table("events_by_customer", ["customer_id"], _events())
-    output = tables.table("output", ["customer_id"], SESSION_WINDOWS)
-    changes = latest_changes(stream, "event_id", "created_at", {"customer": ["customer_id"]})
+    events = tables.latest("events", "event_id", "created_at", ["customer_id"], _events())
+    output = tables.batched("output", ["customer_id"], SESSION_WINDOWS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, customers, buckets = apply_changes(state, batch, "event_id", "customer")
-        replace_groups_in(output, sessions_of(rows, gap_seconds), customers, buckets)
+        fresh = events.add(batch, batch_id)
+        rows, known = events.of_groups(fresh, events.changed(fresh, "customer_id"), batch_id)
+        output.write(batch_id, sessions_of(rows, gap_seconds), lambda _: known)
 
-    return _start(changes, handle, checkpoint, "stream_session_windows", trigger)
+    return _start(stream, handle, checkpoint, "stream_session_windows", trigger)
 
 
 def session_windows_result(tables: StreamJobTables) -> DataFrame:
-    return conform(tables.table("output", ["customer_id"], SESSION_WINDOWS).read(), SESSION_WINDOWS)
+    return conform(tables.batched("output", ["customer_id"], SESSION_WINDOWS).read(), SESSION_WINDOWS)

@@ -10,7 +10,12 @@ import pytest
 
 from strata.sources.schemas import schema_of
 from strata.streaming.bucketed import BucketedTable
-from strata.streaming.events import _schema
+from strata.streaming.events import (
+    StreamJobTables,
+    _schema,
+    event_counts_hourly_result,
+    start_event_counts_hourly,
+)
 from strata.streaming.payments import (
     order_payments_result, payment_monitor_result, start_order_payments, start_payment_monitor,
 )
@@ -94,3 +99,31 @@ def test_orders_are_settled_within_their_week(spark, tmp_path):
     out = sorted((r.order_id, r.status, r.paid_at) for r in order_payments_result(spark, str(tmp_path / "out")).collect())
     assert out == [(1, "paid", dt.datetime(2024, 3, 1)), (2, "unpaid", None), (3, "unpaid", None), (4, "paid", week - second), (5, "unpaid", None)]
     assert all(op.numRowsTotal <= 2 for op in query.lastProgress.stateOperators)
+
+
+def event(i, at, session="a", customer=1, loaded=None, kind="page_view"):
+    return {"event_id": i, "event_timestamp": at, "session_id": session, "customer_id": customer, "event_type": kind, "created_at": loaded or at}
+
+
+def replay_events(spark, tmp_path, batches, start):
+    """Feed made-up events batch by batch; executors must not hold them in memory between batches."""
+    tables = StreamJobTables(spark, str(tmp_path / "tables"), buckets=2)
+    for rows in batches:
+        query = start(put(spark, tmp_path / "in", "customer_events", rows), str(tmp_path / "ck"), tables)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    return tables
+
+
+NOON = dt.datetime(2024, 3, 1, 12)
+MINUTE = dt.timedelta(minutes=1)
+#: The second batch repeats event 1, moves event 2 by two hours and into another session, and adds event 4 between 1 and 3.
+MOVES = [
+    [event(1, NOON), event(2, NOON + 10 * MINUTE), event(3, NOON + 40 * MINUTE)],
+    [event(1, NOON), event(2, NOON + 130 * MINUTE, "b"), event(4, NOON + 20 * MINUTE, loaded=NOON + 140 * MINUTE)],
+]
+
+
+def test_hourly_counts_follow_moved_events(spark, tmp_path):
+    tables = replay_events(spark, tmp_path, MOVES, start_event_counts_hourly)
+    assert {r.window_start: r.events for r in event_counts_hourly_result(tables).collect()} == {NOON: 3, NOON + 120 * MINUTE: 1}
