@@ -14,7 +14,9 @@ from strata.streaming.events import (
     StreamJobTables,
     _schema,
     event_counts_hourly_result,
+    session_windows_result,
     start_event_counts_hourly,
+    start_session_windows,
 )
 from strata.streaming.payments import (
     order_payments_result, payment_monitor_result, start_order_payments, start_payment_monitor,
@@ -127,3 +129,9 @@ MOVES = [
 def test_hourly_counts_follow_moved_events(spark, tmp_path):
     tables = replay_events(spark, tmp_path, MOVES, start_event_counts_hourly)
     assert {r.window_start: r.events for r in event_counts_hourly_result(tables).collect()} == {NOON: 3, NOON + 120 * MINUTE: 1}
+
+
+def test_a_late_event_merges_sessions(spark, tmp_path):
+    tables = replay_events(spark, tmp_path, MOVES, start_session_windows)
+    out = sorted((r.session_number, r.start_time, r.events) for r in session_windows_result(tables).collect())
+    assert out == [(1, NOON, 3), (2, NOON + 130 * MINUTE, 1)]
