@@ -8,13 +8,16 @@ from decimal import Decimal
 
 import pytest
 
+from strata.plans.silver import silver_customers
 from strata.sources.schemas import schema_of
 from strata.streaming.bucketed import BucketedTable
 from strata.streaming.events import (
     StreamJobTables,
     _schema,
+    customer_events_result,
     event_counts_hourly_result,
     session_windows_result,
+    start_customer_events,
     start_event_counts_hourly,
     start_session_windows,
 )
@@ -135,3 +138,13 @@ def test_a_late_event_merges_sessions(spark, tmp_path):
     tables = replay_events(spark, tmp_path, MOVES, start_session_windows)
     out = sorted((r.session_number, r.start_time, r.events) for r in session_windows_result(tables).collect())
     assert out == [(1, NOON, 3), (2, NOON + 130 * MINUTE, 1)]
+
+
+def customers(spark):
+    return silver_customers(spark.createDataFrame([], schema_of("customers")))
+
+
+def test_touched_sessions_are_renumbered(spark, tmp_path):
+    tables = replay_events(spark, tmp_path, MOVES, lambda stream, *at: start_customer_events(stream, customers(spark), *at))
+    out = {r.event_id: (r.session_id, r.event_sequence_in_session) for r in customer_events_result(tables).collect()}
+    assert out == {1: ("a", 1), 4: ("a", 2), 3: ("a", 3), 2: ("b", 1)}
