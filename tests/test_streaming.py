@@ -15,9 +15,11 @@ from strata.streaming.events import (
     StreamJobTables,
     _schema,
     customer_events_result,
+    daily_activity_result,
     event_counts_hourly_result,
     session_windows_result,
     start_customer_events,
+    start_daily_activity,
     start_event_counts_hourly,
     start_session_windows,
 )
@@ -148,3 +150,10 @@ def test_touched_sessions_are_renumbered(spark, tmp_path):
     tables = replay_events(spark, tmp_path, MOVES, lambda stream, *at: start_customer_events(stream, customers(spark), *at))
     out = {r.event_id: (r.session_id, r.event_sequence_in_session) for r in customer_events_result(tables).collect()}
     assert out == {1: ("a", 1), 4: ("a", 2), 3: ("a", 3), 2: ("b", 1)}
+
+
+def test_days_that_an_event_left_are_recomputed(spark, tmp_path):
+    day = 1440 * MINUTE
+    batches = [[event(1, NOON), event(2, NOON), event(3, NOON + day)], [event(2, NOON + day, "b", loaded=NOON + 2 * day), event(4, NOON, loaded=NOON + 9 * day)]]
+    tables = replay_events(spark, tmp_path, batches, lambda stream, *at: start_daily_activity(stream, customers(spark), *at))
+    assert {r.event_date: r.total_events for r in daily_activity_result(tables).collect()} == {NOON.date(): 1, (NOON + day).date(): 2}
