@@ -10,6 +10,7 @@ import pytest
 
 from strata.plans.silver import silver_customers
 from strata.sources.schemas import schema_of
+from strata.streaming.batched import BatchedTable
 from strata.streaming.bucketed import BucketedTable
 from strata.streaming.events import (
     StreamJobTables,
@@ -157,3 +158,14 @@ def test_days_that_an_event_left_are_recomputed(spark, tmp_path):
     batches = [[event(1, NOON), event(2, NOON), event(3, NOON + day)], [event(2, NOON + day, "b", loaded=NOON + 2 * day), event(4, NOON, loaded=NOON + 9 * day)]]
     tables = replay_events(spark, tmp_path, batches, lambda stream, *at: start_daily_activity(stream, customers(spark), *at))
     assert {r.event_date: r.total_events for r in daily_activity_result(tables).collect()} == {NOON.date(): 1, (NOON + day).date(): 2}
+
+
+def test_many_batches_are_merged_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("strata.streaming.batched.MERGE_AFTER", 2)
+    table = BatchedTable(spark, str(tmp_path / "t"), ["k"], _schema("k bigint, v bigint"))
+    for batch in (0, 1, 2, 2, 3, 3):
+        rows = spark.createDataFrame([(None, batch), (batch, batch)], "k bigint, v bigint")
+        table.write(batch, rows, lambda stored: stored.filter("k IS NULL"))
+    assert sorted((r.k, r.v) for r in table.read().filter("k IS NOT NULL").collect()) == [(b, b) for b in range(4)]
+    assert [r.v for r in table.read().filter("k IS NULL").collect()] == [3]
+    assert len(list((tmp_path / "t" / "rows" / "_batch=1").iterdir())) > 1
