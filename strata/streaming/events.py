@@ -15,14 +15,14 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.config import RunClock
 from strata.functions.numeric import conform
-from strata.operators.sessions import gap_sessions
+from strata.operators.sessions import micros_between
 from strata.plans.gold import GOLD_DAILY_CUSTOMER_EVENTS, gold_daily_customer_events
 from strata.plans.silver import SILVER_CUSTOMER_EVENTS, silver_customer_events, valid_order
 from strata.sources.schemas import schema_of
@@ -244,28 +244,61 @@ SESSION_WINDOWS = ("customer_id bigint, session_number int, start_time timestamp
                    "events bigint, source_sessions bigint")
 
 
-def sessions_of(events: DataFrame, gap_seconds: int) -> DataFrame:
+#: What one customer did on one day without a longer gap, a row for each recorded session in it.
+VISITS = ("customer_id bigint, event_date date, visit int, session_id string, start_time timestamp_ntz, end_time timestamp_ntz, "
+          "events bigint, gap_seconds int")
+
+
+def visits_of(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Events of whole customer-days, cut at every gap above ``gap_seconds``."""
     usable = events.filter(F.col("customer_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    numbered = gap_sessions(usable, "customer_id", "event_timestamp", "event_id", gap_seconds)
-    out = numbered.groupBy("customer_id", "session_number").agg(
+    by_time = Window.partitionBy("customer_id", "event_date").orderBy("event_timestamp", "event_id")
+    gap = micros_between(F.lag("event_timestamp").over(by_time), F.col("event_timestamp"))
+    marked = usable.withColumn("_start", F.coalesce(gap > F.lit(gap_seconds * 1_000_000), F.lit(True)).cast("int"))
+    numbered = marked.withColumn("visit", F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    out = numbered.groupBy("customer_id", "event_date", "visit", "session_id").agg(
         F.min("event_timestamp").alias("start_time"), F.max("event_timestamp").alias("end_time"),
-        F.count(F.lit(1)).alias("events"), F.countDistinct("session_id").alias("source_sessions"))
+        F.count(F.lit(1)).alias("events"), F.lit(gap_seconds).alias("gap_seconds"))
+    return conform(out, VISITS)
+
+
+def sessions_of(visits: DataFrame) -> DataFrame:
+    """Numbered sessions: visits of a customer that no longer gap separates, such as those around midnight, are one.
+
+    Gaps limit how many visits fit into a day, so one task can number those of a customer.
+    """
+    key = ["customer_id", "event_date", "visit"]
+    spans = visits.groupBy(*key).agg(
+        F.min("start_time").alias("_from"), F.max("end_time").alias("_to"), F.max("gap_seconds").alias("_gap"))
+    by_time = Window.partitionBy("customer_id").orderBy("event_date", "visit")
+    gap = micros_between(F.lag("_to").over(by_time), F.col("_from"))
+    marked = spans.withColumn("_start", F.coalesce(gap > F.col("_gap") * F.lit(1_000_000).cast("long"), F.lit(True)).cast("int"))
+    numbered = marked.select(*key, F.sum("_start").over(by_time.rowsBetween(Window.unboundedPreceding, 0)).alias("session_number"))
+    out = visits.join(numbered, key).groupBy("customer_id", "session_number").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.sum("events").alias("events"), F.countDistinct("session_id").alias("source_sessions"))
     return conform(out, SESSION_WINDOWS)
 
 
 def start_session_windows(stream: DataFrame, checkpoint: str, tables: StreamJobTables,
                           gap_seconds: int = 1800, trigger: dict | None = None) -> StreamingQuery:
-    """Gap sessions per customer, resessionizing every customer a batch touches (late rows included)."""
-    events = tables.latest("events", "event_id", "created_at", ["customer_id"], _events())
-    output = tables.batched("output", ["customer_id"], SESSION_WINDOWS)
+    """Gap sessions per customer, late rows included.
+
+    A batch only recomputes the customer-days that it changes, however long
+    the history of its customers is; reading the result joins the days.
+    """
+    dated = stream.withColumn("event_date", F.to_date("event_timestamp"))
+    day = ["customer_id", "event_date"]
+    events = tables.latest("events", "event_id", "created_at", day, _events_with({"event_date": "date"}))
+    visits = tables.batched("visits", day, VISITS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = events.add(batch, batch_id)
-        rows, known = events.of_groups(fresh, events.changed(fresh, "customer_id"), batch_id)
-        output.write(batch_id, sessions_of(rows, gap_seconds), lambda _: known)
+        rows, known = events.of_groups(fresh, events.changed(fresh, *day), batch_id)
+        visits.write(batch_id, visits_of(rows, gap_seconds), lambda _: known)
 
-    return _start(stream, handle, checkpoint, "stream_session_windows", trigger)
+    return _start(dated, handle, checkpoint, "stream_session_windows", trigger)
 
 
 def session_windows_result(tables: StreamJobTables) -> DataFrame:
-    return conform(tables.batched("output", ["customer_id"], SESSION_WINDOWS).read(), SESSION_WINDOWS)
+    return sessions_of(tables.batched("visits", ["customer_id", "event_date"], VISITS).read())

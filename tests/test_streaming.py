@@ -13,6 +13,7 @@ from strata.sources.schemas import schema_of
 from strata.streaming.batched import BatchedTable
 from strata.streaming.bucketed import BucketedTable
 from strata.streaming.events import (
+    VISITS,
     StreamJobTables,
     _schema,
     customer_events_result,
@@ -143,6 +144,19 @@ def test_a_late_event_merges_sessions(spark, tmp_path):
     assert out == [(1, NOON, 3), (2, NOON + 130 * MINUTE, 1)]
 
 
+def test_a_batch_recomputes_only_its_days_of_a_customer(spark, tmp_path):
+    midnight = dt.datetime(2024, 3, 2)
+    batches = [
+        [event(1, NOON), event(2, midnight - 10 * MINUTE)],
+        [event(3, midnight + 10 * MINUTE, "b"), event(4, midnight + 41 * MINUTE, "b")],
+    ]
+    tables = replay_events(spark, tmp_path, batches, start_session_windows)
+    stored = tables.batched("visits", ["customer_id", "event_date"], VISITS).read()
+    assert {(r.event_date, r["_batch"]) for r in stored.collect()} == {(NOON.date(), 0), (midnight.date(), 1)}
+    out = sorted((r.session_number, r.start_time, r.events, r.source_sessions) for r in session_windows_result(tables).collect())
+    assert out == [(1, NOON, 1, 1), (2, midnight - 10 * MINUTE, 2, 2), (3, midnight + 41 * MINUTE, 1, 1)]
+
+
 def customers(spark):
     return silver_customers(spark.createDataFrame([], schema_of("customers")))
 
