@@ -63,3 +63,10 @@ def test_scans_read_only_needed_columns(plans):
 
 def test_daily_activity_does_not_multiply_rows(plans):
     assert "Expand" not in plans["gold_daily_customer_events"]
+
+
+def test_unused_columns_are_not_sorted_into_sessions(plans):
+    # Page URLs only tell copies of an event apart; daily activity does not return them.
+    plan = plans["gold_daily_customer_events"]
+    sorts = [part for part in plan.split("\n\n") if ") Sort" in part.splitlines()[0]]
+    assert sorts and all("page_url" not in part for part in sorts)
