@@ -131,26 +131,26 @@ def start_daily_activity(stream: DataFrame, customers: DataFrame, checkpoint: st
                          lateness: int = LATENESS_DAYS, trigger: dict | None = None) -> StreamingQuery:
     """Daily customer activity over events at most ``lateness`` days late; later events go to a side table.
 
-    A batch recomputes the customer-days that it changes, plus the days of
-    every session that it renumbers.
+    Events are stored with their position in the session. A batch numbers the
+    sessions that it changes and recomputes the customer-days of their events.
     """
     dated = stream.withColumn("event_date", F.to_date("event_timestamp"))
     day = ["customer_id", "event_date"]
     events = tables.latest("events", "event_id", "created_at", ["session_id", *day], _events_with({"event_date": "date"}))
+    numbered = tables.batched("numbered", ["session_id"], f"{SILVER_CUSTOMER_EVENTS}, event_date date")
     output = tables.batched("output", day, GOLD_DAILY_CUSTOMER_EVENTS)
     side = tables.side()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = events.add(batch, batch_id)
         side.write(too_late(fresh).select(*events.columns, F.lit(batch_id).alias("batch_id")), f"late_{batch_id}")
-        renumbered, _ = events.of_groups(fresh, events.changed(fresh, "session_id"), batch_id)
+        rows, known = events.of_groups(fresh, events.changed(fresh, "session_id"), batch_id)
+        positions = silver_customer_events(counted(rows, lateness), customers, _clock_now())
+        renumbered = numbered.write(batch_id, positions.withColumn("event_date", F.to_date("event_timestamp")), lambda _: known)
         days = events.changed(fresh, *day).unionByName(renumbered.select(*day)).distinct()
         days = stored(days, f"{tables.root}/days/{uuid.uuid4().hex}")
-        in_days, known = events.of_groups(fresh, days, batch_id)
-        rows, _ = events.of_groups(fresh, in_days.select("session_id").distinct(), batch_id)
-        numbered = silver_customer_events(counted(rows, lateness), customers, _clock_now())
-        numbered = among(numbered.withColumn("event_date", F.to_date("event_timestamp")), days).drop("event_date")
-        output.write(batch_id, gold_daily_customer_events(numbered, _clock_now()), lambda _: known)
+        in_days = among(numbered.read(batch_id), days).drop("event_date", "_batch")
+        output.write(batch_id, gold_daily_customer_events(in_days, _clock_now()), lambda _: days)
 
     return _start(dated, handle, checkpoint, "stream_daily_activity", trigger)
 

@@ -37,6 +37,17 @@ def test_sequence_within_matches_window(spark):
     assert sorted(map(tuple, got.select(*key).collect()), key=repr) == sorted(map(tuple, want.select(*key).collect()), key=repr)
 
 
+def test_only_large_groups_are_numbered_in_chunks(spark):
+    df = events(spark)
+    order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc()]
+    chunk = F.coalesce(F.hour("ts") + F.dayofyear("ts") * 24, F.lit(10**6))
+    got = sequence_within(df, ["k"], order, "n", chunk, large=100)  # only "hot" is larger
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # Rows are shuffled once, to be numbered, and joined where they are.
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_global_order_matches_single_partition_window(spark):
     df = events(spark).withColumn("v", (F.col("event_id") % 7).cast("decimal(18,2)"))
     order = [F.col("v").desc(), F.col("event_id").asc()]

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from strata.plans.silver import silver_customers
+from strata.plans.silver import SILVER_CUSTOMER_EVENTS, silver_customers
 from strata.sources.schemas import schema_of
 from strata.streaming.batched import BatchedTable
 from strata.streaming.bucketed import BucketedTable
@@ -174,6 +174,14 @@ def test_days_that_an_event_left_are_recomputed(spark, tmp_path):
     assert {r.event_date: r.total_events for r in daily_activity_result(tables).collect()} == {NOON.date(): 1, (NOON + day).date(): 2}
 
 
+def test_daily_activity_numbers_only_changed_sessions(spark, tmp_path):
+    batches = [[event(1, NOON), event(2, NOON, "b")], [event(3, NOON + MINUTE, "b")]]
+    tables = replay_events(spark, tmp_path, batches, lambda stream, *at: start_daily_activity(stream, customers(spark), *at))
+    numbered = tables.batched("numbered", ["session_id"], f"{SILVER_CUSTOMER_EVENTS}, event_date date").read().collect()
+    assert {(r.event_id, r.event_sequence_in_session, r["_batch"]) for r in numbered} == {(1, 1, 0), (2, 1, 1), (3, 2, 1)}
+    assert [r.total_events for r in daily_activity_result(tables).collect()] == [3]
+
+
 def test_many_batches_are_merged_and_can_be_run_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("strata.streaming.batched.MERGE_AFTER", 2)
     table = BatchedTable(spark, str(tmp_path / "t"), ["k"], _schema("k bigint, v bigint"))
