@@ -454,54 +454,43 @@ def gold_inventory_alerts(inventory: DataFrame, clock: RunClock = RunClock()) ->
 def gold_daily_customer_events(events: DataFrame, clock: RunClock = RunClock()) -> DataFrame:
     """Per (customer_id, event_date) activity from silver_customer_events.
 
-    Rows are first reduced to one per customer, day and event id, so distinct
-    events per type become plain sums. Only sessions are left to count as a
-    distinct value, which needs no copies of the rows and still spreads a
-    customer with a large share of the events over many tasks. Devices and
-    browsers have few values and are kept as small sets.
+    Events are first added up by visit: customer, day, session and device. That
+    already happens where they are read and leaves few rows to shuffle and to
+    find distinct values in. An event id counts once for each stage of a day, so
+    what its copies added is taken off again; only ids are compared for that.
     """
     etype = F.lower(F.col("event_type"))
     keys = ["customer_id", "event_date"]
     stages = {"page_views": "page_view", "product_views": "product_view", "add_to_cart": "add_to_cart",
               "checkouts": "checkout", "purchases": "purchase"}
-    counted = F.col("event_id").isNotNull()
-    # Events without an id are kept apart by session, so the sets of one row stay small.
-    unnamed = F.when(~counted, F.col("session_id")).alias("_unnamed")
-    single = events.groupBy("customer_id", F.to_date("event_timestamp").alias("event_date"), "event_id", unnamed).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.max((counted & (etype == kind)).cast("int")).alias(name) for name, kind in stages.items()],
-        F.collect_set("session_id").alias("_sessions"),
+    dated = events.withColumn("event_date", F.to_date("event_timestamp"))
+    visits = dated.groupBy(
+        *keys, "session_id", "device_type", "browser", "device_category", "customer_name", "customer_email"
+    ).agg(
+        F.count(F.lit(1)).alias("total_events"),
+        *[F.count(F.when(etype == kind, F.col("event_id"))).alias(name) for name, kind in stages.items()],
         F.sum("event_sequence_in_session").alias("_positions"),
         F.count("event_sequence_in_session").alias("_numbered"),
-        F.collect_set("device_type").alias("_devices"),
-        F.collect_set("browser").alias("_browsers"),
-        F.max("device_category").alias("device_category"),
         F.max(F.col("is_conversion").cast("int")).alias("had_conversion"),
         F.max((etype == "purchase").cast("int")).alias("made_purchase"),
         F.min("event_timestamp").alias("_first"),
         F.max("event_timestamp").alias("_last"),
-        F.max("customer_name").alias("customer_name"),
-        F.max("customer_email").alias("customer_email"),
     )
-    # An id that was reused in several sessions gives a row for each; only the first one carries its counts.
-    single = single.select("*", F.posexplode_outer("_sessions").alias("_place", "_session"))
-    first = F.coalesce(F.col("_place"), F.lit(0)) == 0
-
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(first, F.col(name))), F.lit(0))
-
-    def values(name: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(name)))
-
-    out = single.groupBy(*keys).agg(
-        total("_rows").alias("total_events"),
-        *[total(name).alias(name) for name in stages],
-        F.countDistinct("_session").alias("sessions_count"),
-        F.try_divide(total("_positions").cast("double"), total("_numbered")).alias("avg_events_per_session"),
-        F.size(values("_devices")).alias("unique_devices_used"),
-        F.size(values("_browsers")).alias("unique_browsers_used"),
+    copies = dated.filter(F.col("event_id").isNotNull()).select(
+        *keys, "event_id", funnel_stage(F.col("event_type"), stages.items()).alias("_stage")
+    ).filter(F.col("_stage").isNotNull()).groupBy(*keys, "event_id", "_stage").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    surplus = copies.select(
+        *keys, F.lit(0).alias("total_events"),
+        *[F.when(F.col("_stage") == name, 1 - F.col("_n")).otherwise(0).alias(name) for name in stages],
+    )
+    out = visits.unionByName(surplus, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.sum(name).alias(name) for name in ("total_events", *stages)],
+        F.countDistinct("session_id").alias("sessions_count"),
+        F.try_divide(F.sum("_positions").cast("double"), F.sum("_numbered")).alias("avg_events_per_session"),
+        F.size(F.collect_set("device_type")).alias("unique_devices_used"),
+        F.size(F.collect_set("browser")).alias("unique_browsers_used"),
         F.max("device_category").alias("primary_device_category"),
-        F.array_max(values("_browsers")).alias("primary_browser"),
+        F.max("browser").alias("primary_browser"),
         F.max("had_conversion").alias("had_conversion"),
         F.max("made_purchase").alias("made_purchase"),
         F.min("_first").alias("first_event_time"),

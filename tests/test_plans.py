@@ -65,6 +65,12 @@ def test_daily_activity_does_not_multiply_rows(plans):
     assert "Expand" not in plans["gold_daily_customer_events"]
 
 
+def test_daily_activity_adds_events_up_before_it_collects_values(plans):
+    # Sets are built from one row per visit; no set is kept for each event.
+    grouped = [part for part in plans["gold_daily_customer_events"].split("\n\n") if "collect_set" in part]
+    assert grouped and all("event_id" not in part for part in grouped)
+
+
 def test_unused_columns_are_not_sorted_into_sessions(plans):
     # Page URLs only tell copies of an event apart; daily activity does not return them.
     plan = plans["gold_daily_customer_events"]
