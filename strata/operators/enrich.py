@@ -27,6 +27,15 @@ def splittable(keyed: DataFrame) -> DataFrame:
     return keyed.hint("rebalance")
 
 
+#: Rows that one task groups or sorts at a time.
+ROWS_PER_TASK = 250_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over more tasks the more ``rows`` there are, so that the memory of each does not grow."""
+    return df.repartition(rows // ROWS_PER_TASK + 1, *keys)
+
+
 def one_row_per_key(dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
     """``key`` plus the greatest value of each dimension column, renamed as given."""
     aggs = [F.max(F.col(src)).alias(dst) for dst, src in columns.items()]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.config import RunClock
 from strata.functions import lookups as L
 from strata.functions.numeric import conform
+from strata.operators.enrich import spread
 from strata.operators.quality import Check, check_accepted_values, run_checks
 from strata.plans import gold as G
 from strata.plans.build import build_layers, build_summary
@@ -191,19 +192,22 @@ UNIQUE_KEYS: dict[str, str] = {f"raw_{e}": k for e, k in ENTITY_KEYS.items()}
 
 
 def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every non-null key value held by more than one row, and whether those rows are identical."""
+    """Every non-null key value held by more than one row, and whether those rows are identical.
+
+    They are if the least of them equals the greatest, so no row has to be kept for comparison.
+    """
     parts = []
     for table, key in UNIQUE_KEYS.items():
         df = tables[table]
         whole_row = F.struct(*[F.col(c) for c in df.columns])
         parts.append(
-            df.filter(F.col(key).isNotNull())
+            spread(df.filter(F.col(key).isNotNull()), df.count(), key)
             .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct(whole_row).alias("_variants"))
+            .agg(F.count(F.lit(1)).alias("occurrences"), F.min(whole_row).alias("_least"), F.max(whole_row).alias("_greatest"))
             .filter(F.col("occurrences") > 1)
             .select(
                 F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "key_value", "occurrences",
-                (F.col("_variants") == 1).alias("identical_rows"),
+                F.col("_least").eqNullSafe(F.col("_greatest")).alias("identical_rows"),
             )
         )
     out = parts[0]

@@ -3,10 +3,14 @@ exchange over fact-sized data."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from strata.plans import clickstream, commerce, gold
+from strata.functions.numeric import guarded_pct
+from strata.operators.incremental import upsert
+from strata.plans import clickstream, commerce, gold, quality
+from strata.plans.graphs import copurchase_edges
 from strata.plans.silver import Silver
 from strata.sources.raw import read_raw
 
@@ -20,6 +24,14 @@ def physical_plan(df) -> str:
     return out.getvalue()
 
 
+def plan_line(df) -> str:
+    """The physical plan with the way in which each exchange deals out rows."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def fact_transforms(spark, data_dir):
     s = Silver(spark, data_dir)
     events = read_raw(spark, data_dir, "customer_events")
@@ -76,3 +88,23 @@ def test_unused_columns_are_not_sorted_into_sessions(plans):
     plan = plans["gold_daily_customer_events"]
     sorts = [part for part in plan.split("\n\n") if ") Sort" in part.splitlines()[0]]
     assert sorts and all("page_url" not in part for part in sorts)
+
+
+
+
+
+def test_more_keys_are_compared_in_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr("strata.operators.enrich.ROWS_PER_TASK", 20)
+    tables = quality.raw_tables(spark, sf0001)
+    orders = tables["raw_orders"].count()
+    assert f", {orders // 20 + 1}), REPARTITION_BY_NUM" in plan_line(quality.unique_key_violations(tables))
+
+
+
+def test_repeated_keys_tell_copies_from_different_rows(spark, sf0001):
+    tables = quality.raw_tables(spark, sf0001)
+    ddl = tables["raw_stores"].schema
+    store = dict.fromkeys(ddl.names)
+    rows = [store | {"store_id": 1}, store | {"store_id": 1}, store | {"store_id": 2}, store | {"store_id": 2, "city": "Ulm"}, store | {"store_id": 3}]
+    found = quality.unique_key_violations(tables | {"raw_stores": spark.createDataFrame(rows, ddl)}).filter("table_name = 'raw_stores'")
+    assert sorted((r.key_value, r.occurrences, r.identical_rows) for r in found.collect()) == [(1, 2, True), (2, 2, False)]
