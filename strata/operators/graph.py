@@ -81,6 +81,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.checkpoint()
     out_weight = edges.groupBy("src").agg(
         F.sum("weight").alias("_W"), F.countDistinct("dst").alias("_deg")).checkpoint()
     n = out_weight.count()

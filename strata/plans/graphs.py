@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import conform
+from strata.operators.enrich import spread
 from strata.operators.graph import connected_components, pagerank, star_edges
 from strata.plans.clickstream import events_of, latest_events
 from strata.plans.commerce import valid_order_lines
@@ -32,12 +33,16 @@ def customer_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def copurchase_edges(lines: DataFrame) -> DataFrame:
-    """(src, dst, weight): baskets holding both products, in both directions."""
-    baskets = lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    """(src, dst, weight): baskets holding both products, in both directions.
+
+    Both the baskets and their pairs are dealt out over tasks in proportion to the lines.
+    """
+    rows = lines.count()
+    baskets = spread(lines.filter(F.col("product_id").isNotNull()).select("order_id", "product_id"), rows, "order_id").distinct()
     a, b = baskets.alias("a"), baskets.alias("b")
     pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") != F.col("b.product_id")))
-    return pairs.groupBy(F.col("a.product_id").alias("src"), F.col("b.product_id").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight"))
+    pairs = pairs.select(F.col("a.product_id").alias("src"), F.col("b.product_id").alias("dst"))
+    return spread(pairs, rows, "src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def product_copurchase_pagerank(lines: DataFrame) -> DataFrame:

@@ -100,6 +100,11 @@ def test_more_keys_are_compared_in_more_tasks(spark, sf0001, monkeypatch):
     assert f", {orders // 20 + 1}), REPARTITION_BY_NUM" in plan_line(quality.unique_key_violations(tables))
 
 
+def test_more_lines_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("strata.operators.enrich.ROWS_PER_TASK", 20)
+    lines = spark.range(100).selectExpr("id % 30 AS order_id", "id AS product_id")
+    assert plan_line(copurchase_edges(lines)).count(", 6), REPARTITION_BY_NUM") == 3
+
 
 def test_repeated_keys_tell_copies_from_different_rows(spark, sf0001):
     tables = quality.raw_tables(spark, sf0001)
