@@ -92,6 +92,18 @@ def test_unused_columns_are_not_sorted_into_sessions(plans):
 
 
 
+def test_upsert_leaves_the_rows_that_stay_where_they_are(spark):
+    target = spark.range(100).selectExpr("id", "'old' AS note")
+    batch = spark.range(99, 103).selectExpr("id", "'new' AS note")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = upsert(target, batch, ["id"])
+        assert "SortMergeJoin" not in physical_plan(result)
+        assert sorted(result.groupBy("note").count().collect()) == [("new", 4), ("old", 99)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
 
 def test_more_keys_are_compared_in_more_tasks(spark, sf0001, monkeypatch):
     monkeypatch.setattr("strata.operators.enrich.ROWS_PER_TASK", 20)
