@@ -3,11 +3,9 @@ exchange over fact-sized data."""
 
 import contextlib
 import io
-import re
 
 import pytest
 
-from strata.functions.numeric import guarded_pct
 from strata.operators.incremental import upsert
 from strata.plans import clickstream, commerce, gold, quality
 from strata.plans.graphs import copurchase_edges
@@ -90,6 +88,11 @@ def test_unused_columns_are_not_sorted_into_sessions(plans):
     assert sorts and all("page_url" not in part for part in sorts)
 
 
+def test_contacts_are_joined_after_sessions_are_numbered(plans):
+    plan = plans["silver_customer_events"]
+    sorts = [part for part in plan.split("\n\n") if ") Sort" in part.splitlines()[0] and "session_id" in part]
+    assert sorts and all("customer_email" not in part for part in sorts)
+
 
 
 def test_upsert_leaves_the_rows_that_stay_where_they_are(spark):
